@@ -96,13 +96,13 @@ def encode_interactions(events: DataFrame) -> DataFrame:
 
     Returns ``source_partition, source_offset, key, value``.
     """
-    payload = F.to_json(
-        F.struct(
-            F.col("user_id").alias("user_id"),
-            F.col("item_id").alias("item_id"),
-            F.col("rating").alias("rating"),
-            format_time(F.col("event_time")).alias("timestamp"),
-        )
+    # Built as text so that an infinite rating stays a bare JSON token
+    # (Infinity, -Infinity) rather than a quoted string.
+    payload = F.concat(
+        F.lit('{"user_id":'), F.col("user_id").cast("string"),
+        F.lit(',"item_id":'), F.col("item_id").cast("string"),
+        F.lit(',"rating":'), F.col("rating").cast("float").cast("string"),
+        F.lit(',"timestamp":"'), format_time(F.col("event_time")), F.lit('"}'),
     )
     return events.select(
         F.col("partition").alias("source_partition"),

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators import interactions as ops
 from ratingflow.plans.sql_parts import DECODED_RECORDS_CTE, VALID_INTERACTIONS_CTE
+from ratingflow.session import run_dir
+from ratingflow.sources.records import publish_records
 from ratingflow.sources.tables import read_table
 
 RECORDS = "interaction_records"
@@ -53,5 +55,8 @@ VALID_INTERACTIONS_IN_RANGE_SQL = VALID_INTERACTIONS_SQL + " WHERE rating BETWEE
 
 
 def republish_interactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid events re-encoded as canonical JSON records keyed by user."""
-    return ops.encode_interactions(valid(spark, folder))
+    """Valid events re-encoded as canonical JSON records keyed by user, published to a
+    fresh folder (a clean replay source) and read back."""
+    target = run_dir(spark, "republish") + "/records"
+    publish_records(ops.encode_interactions(valid(spark, folder)), path=target, sink_format="parquet")
+    return spark.read.parquet(target)
