@@ -9,12 +9,13 @@ from ratingflow.functions.messages import (
     trending_message,
 )
 from ratingflow.functions.numbers import decimal_text, round_half_even
-from ratingflow.functions.payload import decode_payload
+from ratingflow.functions.payload import decode_payload, decode_payload_columns
 from ratingflow.functions.times import format_time, parse_event_time
 
 __all__ = [
     "decimal_text",
     "decode_payload",
+    "decode_payload_columns",
     "format_time",
     "manipulation_message",
     "parse_event_time",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.schemas import PAYLOAD_SCHEMA
@@ -10,9 +10,26 @@ from ratingflow.schemas import PAYLOAD_SCHEMA
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\n\r"
 
+PAYLOAD_FIELDS = ["user_id", "item_id", "rating", "payload_time"]
+
+
+def is_json_object_text(text: Column) -> Column:
+    """True when ``text`` (a cast of payload bytes) is valid UTF-8 holding one JSON
+    object, with white space allowed around it; a leading byte-order mark fails."""
+    body = F.btrim(text, F.lit(_JSON_SPACE))
+    return text.isNotNull() & F.is_valid_utf8(text) & body.startswith("{") & body.endswith("}")
+
+
+def _rating_rule(rating: Column, text: Column) -> Column:
+    # Spark also reads the quoted spellings of NaN and Infinity; only "NaN" counts.
+    special = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
+    quoted = text.rlike(r'"rating"\s*:\s*"') & ~text.rlike(r'"rating"\s*:\s*"NaN"')
+    return F.when(special & quoted, F.lit(None).cast("float")).otherwise(rating)
 
-def decode_payload(value: Column) -> Column:
-    """Decode payload bytes into ``struct<user_id int, item_id int, rating float, payload_time string>``.
+
+def decode_payload_columns(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Decode the payload bytes in column ``value`` into ``user_id int, item_id int,
+    rating float, payload_time string``, keeping the columns ``keep``.
 
     The bytes must be valid UTF-8 holding exactly one JSON object, white space
     around it allowed; anything else (null, empty, truncated, an array, a
@@ -22,35 +39,36 @@ def decode_payload(value: Column) -> Column:
     also reads as NaN, while other text gives null. ``payload_time`` is the
     ``timestamp`` field's text (a number gives its digits). A field of the
     wrong type nulls only that field.
+
+    Each payload is parsed once: the parse sits inside a generator, which the
+    optimizer does not split into one parse per field or copy into filters.
     """
-    text = value.cast("string")
-    body = F.btrim(text, F.lit(_JSON_SPACE))
-    is_object = (
-        value.isNotNull()
-        & F.is_valid_utf8(text)
-        & body.startswith("{")
-        & body.endswith("}")
+    keep = list(keep or [])
+    text = F.col(value).cast("string")
+    staged = df.select(*keep, text.alias("_text"), is_json_object_text(text).alias("_ok"))
+    parsed = staged.select(*keep, "_text", "_ok", F.inline(F.array(F.from_json(F.col("_text"), PAYLOAD_SCHEMA))))
+    ok = F.col("_ok")
+    return parsed.select(
+        *keep,
+        F.when(ok, F.col("user_id")).alias("user_id"),
+        F.when(ok, F.col("item_id")).alias("item_id"),
+        F.when(ok, _rating_rule(F.col("rating"), F.col("_text"))).alias("rating"),
+        F.when(ok, F.col("timestamp")).alias("payload_time"),
     )
+
+
+def decode_payload(value: Column) -> Column:
+    """Column form of the decoding rules of ``decode_payload_columns``, as a struct.
+
+    Convenient for single expressions; on whole tables prefer
+    ``decode_payload_columns``, which parses each payload only once.
+    """
+    text = value.cast("string")
     parsed = F.from_json(text, PAYLOAD_SCHEMA)
-    rating = parsed["rating"]
-    # Spark also accepts quoted spellings of NaN and Infinity; only "NaN" counts.
-    special = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
-    quoted = text.rlike(r'"rating"\s*:\s*"') & ~text.rlike(r'"rating"\s*:\s*"NaN"')
-    rating = F.when(special & quoted, F.lit(None).cast("float")).otherwise(rating)
-    null = F.lit(None)
-    return F.when(
-        is_object,
-        F.struct(
-            parsed["user_id"].alias("user_id"),
-            parsed["item_id"].alias("item_id"),
-            rating.alias("rating"),
-            parsed["timestamp"].alias("payload_time"),
-        ),
-    ).otherwise(
-        F.struct(
-            null.cast("int").alias("user_id"),
-            null.cast("int").alias("item_id"),
-            null.cast("float").alias("rating"),
-            null.cast("string").alias("payload_time"),
-        )
+    ok = is_json_object_text(text)
+    return F.struct(
+        F.when(ok, parsed["user_id"]).alias("user_id"),
+        F.when(ok, parsed["item_id"]).alias("item_id"),
+        F.when(ok, _rating_rule(parsed["rating"], text)).alias("rating"),
+        F.when(ok, parsed["timestamp"]).alias("payload_time"),
     )

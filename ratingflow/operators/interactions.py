@@ -6,20 +6,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.payload import decode_payload
+from ratingflow.functions.payload import PAYLOAD_FIELDS as _PAYLOAD_FIELDS
+from ratingflow.functions.payload import decode_payload_columns
 from ratingflow.functions.times import format_time, parse_event_time
 from ratingflow.schemas import INTERACTION_COLUMNS
 
-_PAYLOAD_FIELDS = ["user_id", "item_id", "rating", "payload_time"]
-
-
 def _decoded(records: DataFrame) -> DataFrame:
-    return records.select(
+    typed = records.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
-        decode_payload(F.col("value")).alias("p"),
+        "value",
         F.col("timestamp").cast("timestamp").alias("arrival"),
-    ).select("partition", "offset", *[F.col("p")[f].alias(f) for f in _PAYLOAD_FIELDS], "arrival")
+    )
+    decoded = decode_payload_columns(typed, "value", keep=["partition", "offset", "arrival"])
+    return decoded.select("partition", "offset", *_PAYLOAD_FIELDS, "arrival")
 
 
 def one_per_record(df: DataFrame) -> DataFrame:
