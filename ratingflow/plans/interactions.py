@@ -15,7 +15,7 @@ RECORDS = "interaction_records"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RECORDS)
+    return read_table(spark, folder, RECORDS, heavy_rows=True)
 
 
 def valid(spark: SparkSession, folder: str) -> DataFrame:

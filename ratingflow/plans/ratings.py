@@ -15,7 +15,7 @@ EXPORT = "rating_history"
 
 
 def export(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, EXPORT)
+    return read_table(spark, folder, EXPORT, heavy_rows=True)
 
 
 def normalize_ratings(spark: SparkSession, folder: str) -> DataFrame:

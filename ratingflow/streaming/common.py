@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingflow.operators.interactions import valid_events
@@ -15,12 +15,31 @@ from ratingflow.operators.interactions import valid_events
 COPY_HORIZON = "1 hour"
 
 
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_scalable_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilling to local disk, checkpointed
+    to the shared folder) unless the session already names a state store provider.
+
+    The default provider holds every key on the executor heap, which window,
+    copy-detection and whole-stream state outgrow at volume. The choice is
+    recorded in each new checkpoint; existing checkpoints keep theirs.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def distinct_records(events: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
     """Drop stored copies of one topic record (same partition and offset) from a stream.
 
     State is bounded by a watermark on the arrival time, ``horizon`` behind
     the latest arrival. Only for jobs with no event-time state of their own.
     """
+    use_scalable_state(events.sparkSession)
     return events.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
 
 

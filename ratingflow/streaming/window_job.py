@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratingflow.operators.buckets import with_trending_score
 from ratingflow.operators.interactions import valid_events
 from ratingflow.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, high_rated_windows
-from ratingflow.streaming.common import nonempty_batches, with_trigger, write_batch
+from ratingflow.streaming.common import nonempty_batches, use_scalable_state, with_trigger, write_batch
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,18 @@ def windowed_events(records: DataFrame, delay: str = WATERMARK_DELAY, size: str
     stored copies of a record per window judges lateness per window, as the
     aggregation does: a late event can miss one window and count in another.
     """
+    use_scalable_state(records.sparkSession)
     events = valid_events(records, clock).withWatermark("event_time", delay)
-    per_window = events.withColumn("window", F.window("event_time", size, slide))
+    per_window = events.select(
+        "partition", "offset", "user_id", "item_id", "rating",
+        F.window("event_time", size, slide).alias("window"),
+    )
     return per_window.dropDuplicates(["partition", "offset", "window"])
 
 
 def item_window_stream(windowed: DataFrame) -> DataFrame:
     """Per window and item: ``avg_rating``, ``interaction_count``, ``trending_score``."""
-    agg = windowed.groupBy("window", "item_id").agg(
+    agg = windowed.drop("user_id").groupBy("window", "item_id").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("interaction_count")
     )
     return with_trending_score(agg)
@@ -71,7 +75,7 @@ def item_window_stream(windowed: DataFrame) -> DataFrame:
 
 def user_window_stream(windowed: DataFrame) -> DataFrame:
     """Per window and user: ``interactions_count`` and ``avg_rating``."""
-    return windowed.groupBy("window", "user_id").agg(
+    return windowed.drop("item_id").groupBy("window", "user_id").agg(
         F.count(F.lit(1)).alias("interactions_count"), F.avg("rating").alias("avg_rating")
     )
 
