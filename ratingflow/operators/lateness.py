@@ -1,0 +1,72 @@
+"""Which events a watermark drops as late, per window, for a stream delivered
+in arrival order.
+
+Structured Streaming judges lateness per window: an event is dropped from a
+window when the window's end is at or before the watermark that the batch
+filters late rows with. That watermark trails the one that closes windows by
+one batch: a data batch filters with the closing watermark of the batch run
+before it, which is the latest event time seen two data batches back, unless
+an empty trigger in between ran a batch of its own to close windows. With a
+trigger every ``trigger`` of arrival time, each non-empty trigger is a batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratingflow.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+
+
+def _seconds(interval: str) -> int:
+    number, unit = interval.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    return int(float(number) * scale)
+
+
+def batch_watermarks(events: DataFrame, trigger: str = "10 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Per trigger with data: ``trigger_start`` and the ``late_watermark`` its late-row
+    filter uses (null while no watermark exists yet).
+
+    One row per non-empty trigger, so the ordered running maximum below runs
+    over a table that grows with the stream's time span, not its volume.
+    """
+    step = _seconds(trigger)
+    per = events.groupBy(F.window("arrival", trigger)["start"].alias("trigger_start")).agg(
+        F.max("event_time").alias("max_event_time")
+    )
+    w = Window.orderBy("trigger_start")
+    per = per.withColumn("_run_max", F.max("max_event_time").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    prev_start = F.lag("trigger_start", 1).over(w)
+    gap = F.unix_micros(F.col("trigger_start")) - F.unix_micros(prev_start)
+    seen = F.when(gap == F.lit(step * 1_000_000), F.lag("_run_max", 2).over(w)).otherwise(F.lag("_run_max", 1).over(w))
+    return per.select(
+        "trigger_start",
+        "max_event_time",
+        (seen - F.expr(f"INTERVAL {_seconds(delay)} SECONDS")).alias("late_watermark"),
+    )
+
+
+def late_event_drops(events: DataFrame, trigger: str = "10 seconds", delay: str = WATERMARK_DELAY,
+                     size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """One row per event and window it is dropped from as late.
+
+    Returns ``trigger_start, late_watermark, window_start, window_end,
+    partition, offset, user_id, item_id, rating, event_time, arrival``.
+    The same events are dropped from item and user windows alike.
+    """
+    marks = batch_watermarks(events, trigger, delay).where(F.col("late_watermark").isNotNull())
+    tagged = events.withColumn("trigger_start", F.window("arrival", trigger)["start"])
+    joined = tagged.join(marks.select("trigger_start", "late_watermark"), "trigger_start")
+    windowed = joined.withColumn("w", F.window("event_time", size, slide))
+    dropped = windowed.where(F.col("w.end") <= F.col("late_watermark"))
+    return dropped.select(
+        "trigger_start", "late_watermark",
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "partition", "offset", "user_id", "item_id", "rating", "event_time", "arrival",
+    )
+
+
+def late_drop_counts(drops: DataFrame) -> DataFrame:
+    """Rows dropped by the watermark per trigger, as the stream's progress reports them."""
+    return drops.groupBy("trigger_start").agg(F.count(F.lit(1)).alias("rows_dropped_by_watermark"))

@@ -187,3 +187,12 @@ RECOMMENDATION_STREAM_SQL = "WITH " + BUCKETED_CTE + _FACTORS_CTE + """,
 active AS (SELECT DISTINCT bucket_start, user_id FROM bucketed),
 top5 AS (""" + _TOP5.format(users="uf") + """)
 SELECT a.bucket_start, a.user_id, t.rank, t.item_id, t.score FROM active a JOIN top5 t USING (user_id)"""
+
+
+def late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window, the valid events a 10-second watermark drops as late when the
+    records arrive in arrival order with a trigger every 10 seconds."""
+    from ratingflow.operators.lateness import late_event_drops as drops
+    from ratingflow.plans.interactions import valid
+
+    return drops(valid(spark, folder))

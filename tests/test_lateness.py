@@ -1,0 +1,45 @@
+"""Late-drop accounting against a real replay's watermark drop counts."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from ratingflow.operators.interactions import valid_interactions
+from ratingflow.operators.lateness import late_drop_counts, late_event_drops
+from ratingflow.sources.records import stored_records_stream
+from ratingflow.streaming.common import run_to_end
+from ratingflow.streaming.window_job import WindowOutputs, start_window_analytics
+from test_streaming import T0, stage
+
+BATCHES = [[(1, 1, 5), (5, 1, 5), (12, 2, 3)], [(15, 1, 1), (45, 2, 4)], [(50, 2, 4)],
+           [(2, 3, 5), (25, 4, 5)], [(200, 9, 1)], [(30, 5, 2), (190, 5, 3)]]
+
+
+def test_drops_match_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-drops-")
+    src = os.path.join(root, "src")
+    stage(spark, src, BATCHES)
+    out = WindowOutputs(os.path.join(root, "out"))
+    stream = stored_records_stream(spark, src, "batch-*.parquet", maxFilesPerTrigger="1")
+    queries = start_window_analytics(stream, out, {"availableNow": True}, outputs_wanted=("closed",))
+    run_to_end(queries)
+    reported = {}
+    for p in queries[0].recentProgress:
+        if p["numInputRows"]:
+            reported[p["batchId"]] = sum(s["numRowsDroppedByWatermark"] for s in p["stateOperators"])
+    # Give the n-th staged file's records the n-th 10-second trigger of arrival time.
+    events = valid_interactions(spark.read.parquet(os.path.join(src, "batch-*.parquet")))
+    first_offset = [sum(len(b) for b in BATCHES[:i]) for i in range(len(BATCHES))]
+    batch_of = F.lit(0)
+    for n, start in enumerate(first_offset):
+        batch_of = F.when(F.col("offset") >= start, F.lit(n)).otherwise(batch_of)
+    staged = events.withColumn("arrival", F.lit(T0) + F.make_interval(secs=batch_of * 10))
+    drops = late_event_drops(staged, trigger="10 seconds")
+    got = {int((r.trigger_start - T0.replace(tzinfo=None)).total_seconds()) // 10: r.rows_dropped_by_watermark
+           for r in late_drop_counts(drops).collect()}
+    assert reported[3] == 4
+    assert got == {b: n for b, n in reported.items() if n}
