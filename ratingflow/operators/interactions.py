@@ -80,8 +80,17 @@ def valid_interactions(records: DataFrame, clock: str = "payload") -> DataFrame:
 
     Ratings are not range-checked and late rows are kept; payload repeats at
     other offsets stay as separate rows.
+
+    With the payload clock, a valid payload time is exactly the event time
+    written ``yyyy-MM-dd HH:mm:ss``, so copies are merged on fixed-width
+    columns only (a hash aggregate with map-side combining, no sort) and the
+    text is written back afterwards.
     """
-    return one_per_record(valid_events(records, clock))
+    events = valid_events(records, clock)
+    if clock != "payload":
+        return one_per_record(events)
+    merged = one_per_record(events.drop("payload_time"))
+    return merged.withColumn("payload_time", format_time(F.col("event_time"))).select(*INTERACTION_COLUMNS)
 
 
 def in_rating_range(df: DataFrame, low: float = 0.5, high: float = 5.0) -> DataFrame:

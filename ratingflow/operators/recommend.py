@@ -51,11 +51,14 @@ def predict_ratings(ratings: DataFrame, user_factors: DataFrame, item_factors: D
     """Add ``prediction``, the dot product of the user's and item's factors.
 
     Rows whose user or item has no factors are dropped (inner joins);
-    predictions are not clipped. The item catalogue is broadcast when its
-    size allows, so the skewed item side never shuffles; users join by a
-    shuffle on ``user_id`` that adaptive execution splits when one user is hot.
+    predictions are not clipped. Each factor table is broadcast when its row
+    count is within ``max_broadcast_rows``, so the ratings never shuffle and
+    a hot user or title costs nothing extra; a larger user table joins by a
+    shuffle on ``user_id``, which adaptive execution splits when one user is hot.
     """
-    users = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
+    users = bounded_broadcast(
+        user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf")), max_broadcast_rows
+    )
     items = bounded_broadcast(
         item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if")), max_broadcast_rows
     )
