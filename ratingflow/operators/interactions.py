@@ -35,8 +35,12 @@ def decode_interactions(records: DataFrame) -> DataFrame:
     """Every distinct record with its four payload fields; malformed fields are null.
 
     Returns ``partition, offset, user_id, item_id, rating, payload_time``.
+    A stored copy of a record is byte-identical to it, so its decoded row is
+    too: whole-row ``distinct`` merges copies with a hash aggregate, where
+    keeping the first row per key would need a sort-based aggregate to carry
+    the free-form ``payload_time`` text.
     """
-    return one_per_record(_decoded(records).drop("arrival"))
+    return _decoded(records).drop("arrival").distinct()
 
 
 def _complete() -> Column:
