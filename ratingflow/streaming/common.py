@@ -31,6 +31,8 @@ def use_scalable_state(spark: SparkSession) -> None:
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # Counting rows needs a read before every write; the count is only a metric.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def distinct_records(events: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
