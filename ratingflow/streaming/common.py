@@ -87,3 +87,34 @@ def run_to_end(queries: list[StreamingQuery], timeout_s: float | None = None) ->
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
+
+
+def process_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+                    trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Apply batch logic to every non-empty micro-batch of ``stream``.
+
+    ``fn(batch, batch_id)`` sees a static, persisted DataFrame. Output it
+    writes should be keyed by ``batch_id`` (see ``write_batch``), since a
+    batch is retried after a failure.
+    """
+    writer = stream.writeStream.foreachBatch(nonempty_batches(fn)).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()
+
+
+def write_updates(frame: DataFrame, checkpoint: str, sink: str = "console", trigger: dict | None = None,
+                  query_name: str | None = None, **options: str) -> StreamingQuery:
+    """Emit the aggregate rows that changed in each trigger to ``sink`` (update mode).
+
+    The console sink prints rows untruncated; ``memory`` keeps them in a table
+    named ``query_name``.
+    """
+    writer = frame.writeStream.outputMode("update").format(sink).option("checkpointLocation", checkpoint)
+    if sink == "console":
+        writer = writer.option("truncate", "false")
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return with_trigger(writer, trigger).start()
