@@ -223,3 +223,22 @@ def combine_results(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def dashboard_panels(lines: DataFrame, alert_lines: DataFrame, files_per_folder: int = 10) -> dict[str, DataFrame]:
+    """All panels of one dashboard refresh over window output lines and alert log lines.
+
+    The window output is first cut to the last ``files_per_folder`` files of
+    each folder by name; the alert feed reads the whole log. Returns
+    ``overview``, ``trending``, ``activity``, ``popular`` and ``alerts``.
+    """
+    sliced = recent_output_files(lines, files_per_folder)
+    items = ensure_trending_score(parse_item_window_lines(sliced))
+    users = parse_user_window_lines(sliced)
+    return {
+        "overview": overview_metrics(items, users),
+        "trending": trending_leaderboard(items, 10),
+        "activity": active_user_leaderboard(users, 10),
+        "popular": popular_recommendations(items, 5),
+        "alerts": latest_alerts(parse_alert_lines(alert_lines), 20),
+    }

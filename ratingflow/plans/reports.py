@@ -244,16 +244,7 @@ SELECT 'user_activity', file_name, line_no, window_start, window_end, NULL, user
 
 def dashboard_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All panels of one dashboard refresh, over the slice of output it reads."""
-    sliced = ops.recent_output_files(window_lines(spark, folder), 10)
-    items = ops.ensure_trending_score(ops.parse_item_window_lines(sliced))
-    users = ops.parse_user_window_lines(sliced)
-    return {
-        "overview": ops.overview_metrics(items, users),
-        "trending": ops.trending_leaderboard(items, 10),
-        "activity": ops.active_user_leaderboard(users, 10),
-        "popular": ops.popular_recommendations(items, 5),
-        "alerts": ops.latest_alerts(alert_rows(spark, folder), 20),
-    }
+    return ops.dashboard_panels(window_lines(spark, folder), read_table(spark, folder, ALERT_LINES))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
