@@ -31,6 +31,11 @@ RECORDS_FILE = "interaction_records.parquet"
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def slots(spark: SparkSession) -> int:
+    """State partitions for a job run: one per task slot of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def record_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stored_records_stream(spark, folder, RECORDS_FILE)
 
@@ -38,13 +43,14 @@ def record_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the records into a typed interactions table and return the table."""
     root = run_dir(spark, "ingest")
-    run_to_end([start_ingest(record_stream(spark, folder), f"{root}/interactions", f"{root}/_checkpoint", AVAILABLE_NOW)])
+    run_to_end([start_ingest(record_stream(spark, folder), f"{root}/interactions", f"{root}/_checkpoint", AVAILABLE_NOW, slots(spark))])
     return spark.read.parquet(f"{root}/interactions").select(*INTERACTION_COLUMNS)
 
 
 def _window_job(spark: SparkSession, folder: str, wanted: tuple[str, ...]) -> WindowOutputs:
     outputs = WindowOutputs(run_dir(spark, "windows"))
-    run_to_end(start_window_analytics(record_stream(spark, folder), outputs, AVAILABLE_NOW, outputs_wanted=wanted))
+    run_to_end(start_window_analytics(record_stream(spark, folder), outputs, AVAILABLE_NOW, outputs_wanted=wanted,
+                                      partitions=slots(spark)))
     return outputs
 
 
@@ -100,7 +106,8 @@ def user_window_updates(spark: SparkSession, folder: str) -> DataFrame:
 def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the alert job; return the typed alerts it logged."""
     root = run_dir(spark, "alerts")
-    q = start_alerts(record_stream(spark, folder), f"{root}/alert_log", f"{root}/alerts", f"{root}/_checkpoint", AVAILABLE_NOW)
+    q = start_alerts(record_stream(spark, folder), f"{root}/alert_log", f"{root}/alerts", f"{root}/_checkpoint", AVAILABLE_NOW,
+                     partitions=slots(spark))
     run_to_end([q])
     return spark.read.parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
 
@@ -109,7 +116,8 @@ def recommendation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the recommendation job; return the per-batch recommendations it wrote."""
     outputs = RecommendationOutputs(run_dir(spark, "recommendations"))
     q, scorer = start_recommendations(
-        record_stream(spark, folder), user_factors(spark, folder), item_factors(spark, folder), outputs, AVAILABLE_NOW
+        record_stream(spark, folder), user_factors(spark, folder), item_factors(spark, folder), outputs, AVAILABLE_NOW,
+        partitions=slots(spark),
     )
     try:
         run_to_end([q])
@@ -120,7 +128,8 @@ def recommendation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _totals(spark: SparkSession, folder: str, key: str) -> DataFrame:
     root = run_dir(spark, f"totals-{key}")
-    run_to_end([totals_job.start_totals(record_stream(spark, folder), key, f"{root}/updates", f"{root}/_checkpoint", AVAILABLE_NOW)])
+    run_to_end([totals_job.start_totals(record_stream(spark, folder), key, f"{root}/updates", f"{root}/_checkpoint", AVAILABLE_NOW,
+                                         slots(spark))])
     return totals_job.latest_values(spark, f"{root}/updates", [key])
 
 
@@ -137,7 +146,8 @@ def item_totals_whole_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_manipulation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs rated more than once across the whole stream, with final counts."""
     root = run_dir(spark, "stream-repeats")
-    run_to_end([totals_job.start_stream_repeats(record_stream(spark, folder), f"{root}/updates", f"{root}/_checkpoint", AVAILABLE_NOW)])
+    run_to_end([totals_job.start_stream_repeats(record_stream(spark, folder), f"{root}/updates", f"{root}/_checkpoint",
+                                                 AVAILABLE_NOW, slots(spark))])
     final = totals_job.latest_values(spark, f"{root}/updates", ["user_id", "item_id"])
     return totals_job.stream_manipulation_alerts(final)
 

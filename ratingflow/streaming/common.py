@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,6 +51,27 @@ def valid_event_stream(records: DataFrame, clock: str = "payload") -> DataFrame:
     return distinct_records(valid_events(records, clock))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start streaming queries with ``n`` shuffle (and state) partitions.
+
+    A streaming query fixes its partition count in its checkpoint when it
+    first starts, and adaptive execution does not coalesce streaming
+    shuffles, so the count should match the cluster's task slots rather
+    than the SQL default. The session's own setting is restored afterwards.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """Apply a trigger given as keyword arguments, e.g. ``{"processingTime": "10 seconds"}``
     or ``{"availableNow": True}``; ``None`` keeps Spark's default."""
@@ -90,7 +112,8 @@ def run_to_end(queries: list[StreamingQuery], timeout_s: float | None = None) ->
 
 
 def process_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                    trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, query_name: str | None = None,
+                    partitions: int | None = None) -> StreamingQuery:
     """Apply batch logic to every non-empty micro-batch of ``stream``.
 
     ``fn(batch, batch_id)`` sees a static, persisted DataFrame. Output it
@@ -100,11 +123,12 @@ def process_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], che
     writer = stream.writeStream.foreachBatch(nonempty_batches(fn)).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
+    with state_partitions(stream.sparkSession, partitions):
+        return with_trigger(writer, trigger).start()
 
 
 def write_updates(frame: DataFrame, checkpoint: str, sink: str = "console", trigger: dict | None = None,
-                  query_name: str | None = None, **options: str) -> StreamingQuery:
+                  query_name: str | None = None, partitions: int | None = None, **options: str) -> StreamingQuery:
     """Emit the aggregate rows that changed in each trigger to ``sink`` (update mode).
 
     The console sink prints rows untruncated; ``memory`` keeps them in a table
@@ -117,4 +141,5 @@ def write_updates(frame: DataFrame, checkpoint: str, sink: str = "console", trig
         writer = writer.option(key, value)
     if query_name:
         writer = writer.queryName(query_name)
-    return with_trigger(writer, trigger).start()
+    with state_partitions(frame.sparkSession, partitions):
+        return with_trigger(writer, trigger).start()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.functions.messages import manipulation_message
 from ratingflow.operators.buckets import with_trending_score
-from ratingflow.streaming.common import nonempty_batches, valid_event_stream, with_trigger, write_batch
+from ratingflow.streaming.common import nonempty_batches, state_partitions, valid_event_stream, with_trigger, write_batch
 
 
 def running_totals(events: DataFrame, key: str) -> DataFrame:
@@ -24,23 +24,27 @@ def running_repeats(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
-def start_updates(frame: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_updates(frame: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
     """Write each trigger's changed aggregate rows to ``folder/batch_id=N`` (update mode)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, folder, batch_id)
 
     w = frame.writeStream.outputMode("update").foreachBatch(nonempty_batches(handle)).option("checkpointLocation", checkpoint)
-    return with_trigger(w, trigger).start()
+    with state_partitions(frame.sparkSession, partitions):
+        return with_trigger(w, trigger).start()
 
 
-def start_totals(records: DataFrame, key: str, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_totals(records: DataFrame, key: str, folder: str, checkpoint: str, trigger: dict | None = None,
+                 partitions: int | None = None) -> StreamingQuery:
     """Start the running totals per ``key``. The state keeps one row per key."""
-    return start_updates(running_totals(valid_event_stream(records), key), folder, checkpoint, trigger)
+    return start_updates(running_totals(valid_event_stream(records), key), folder, checkpoint, trigger, partitions)
 
 
-def start_stream_repeats(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_stream_repeats(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Start whole-stream repeat detection; the state keeps one row per rated pair."""
-    return start_updates(running_repeats(valid_event_stream(records)), folder, checkpoint, trigger)
+    return start_updates(running_repeats(valid_event_stream(records)), folder, checkpoint, trigger, partitions)
 
 
 def latest_values(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:

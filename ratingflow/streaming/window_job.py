@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratingflow.operators.buckets import with_trending_score
 from ratingflow.operators.interactions import valid_events
 from ratingflow.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, high_rated_windows
-from ratingflow.streaming.common import nonempty_batches, use_scalable_state, with_trigger, write_batch
+from ratingflow.streaming.common import nonempty_batches, state_partitions, use_scalable_state, with_trigger, write_batch
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,8 @@ def _flat(df: DataFrame) -> DataFrame:
 
 def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger: dict | None = None,
                            threshold: float = 4.5, delay: str = WATERMARK_DELAY,
-                           outputs_wanted: tuple[str, ...] = ("updates", "closed")) -> list[StreamingQuery]:
+                           outputs_wanted: tuple[str, ...] = ("updates", "closed"),
+                           partitions: int | None = None) -> list[StreamingQuery]:
     """Start the window job's queries and return them.
 
     ``updates``: item windows and the high-rated ones (one ``foreachBatch``
@@ -97,6 +98,7 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
     emitted above the threshold that later falls emits nothing more.
     ``closed``: item and user windows appended as JSON lines once the
     watermark passes their end, each with its own checkpoint.
+    ``partitions`` sets the state partition count of newly started queries.
     """
     windowed = windowed_events(records, delay)
     items = item_window_stream(windowed)
@@ -115,7 +117,8 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
             w = frame.writeStream.outputMode("update").foreachBatch(nonempty_batches(fn)).option(
                 "checkpointLocation", outputs.checkpoint(name)
             )
-            started.append(with_trigger(w, trigger).start())
+            with state_partitions(records.sparkSession, partitions):
+                started.append(with_trigger(w, trigger).start())
     if "closed" in outputs_wanted:
         for name, frame, path in (("trending", items, outputs.trending), ("user_activity", users, outputs.user_activity)):
             w = (
@@ -124,5 +127,6 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
                 .option("path", path)
                 .option("checkpointLocation", outputs.checkpoint(name))
             )
-            started.append(with_trigger(w, trigger).start())
+            with state_partitions(records.sparkSession, partitions):
+                started.append(with_trigger(w, trigger).start())
     return started
