@@ -64,11 +64,17 @@ def sample_ratings(ratings: DataFrame, fraction: float = 0.08, seed: int = DEFAU
     return ratings.where(unit_hash("sample", seed, "user_id", "item_id", "timestamp") < F.lit(fraction))
 
 
-def split_ratings(ratings: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_ratings(ratings: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED,
+                  native: bool = False) -> DataFrame:
     """Label each row ``train`` or ``test`` by the hash of ``split:seed:user:item:timestamp``.
 
     A row-level split, not by time or user; identical rows share a side.
+    ``native=True`` draws Spark's seeded uniform number per row instead (as
+    ``randomSplit`` does), which depends on partitioning.
     """
+    if native:
+        u = F.rand(seed)
+        return ratings.withColumn("split", F.when(u < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test")))
     h = unit_hash("split", seed, "user_id", "item_id", "timestamp")
     return ratings.withColumn("split", F.when(h < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test")))
 

@@ -58,3 +58,15 @@ def test_format_time_is_utc_whatever_the_session_zone(spark):
         assert df.select(format_time(F.col("ts")).alias("t")).first().t == "2024-03-04 18:05:09"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_hash_split_is_stable_under_repartitioning(spark):
+    from ratingflow.operators.ratings import sample_ratings, split_ratings
+
+    rows = [(u, i, 3.0, 1000 + u * i) for u in range(1, 60) for i in range(1, 30)]
+    df = spark.createDataFrame(rows, "user_id int, item_id int, rating float, timestamp bigint")
+    a = sorted(tuple(r) for r in split_ratings(sample_ratings(df, 0.5)).collect())
+    b = sorted(tuple(r) for r in split_ratings(sample_ratings(df.repartition(7), 0.5)).collect())
+    assert a == b
+    native = split_ratings(df, native=True)
+    assert native.where("split = 'train'").count() + native.where("split = 'test'").count() == df.count()
