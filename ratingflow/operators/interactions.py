@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.payload import PAYLOAD_FIELDS as _PAYLOAD_FIELDS
-from ratingflow.functions.payload import decode_payload_columns
+from ratingflow.functions.payload import PAYLOAD_FIELDS, decode_payload_columns
 from ratingflow.functions.times import format_time, parse_event_time
 from ratingflow.schemas import INTERACTION_COLUMNS
 
+
 def _decoded(records: DataFrame) -> DataFrame:
+    """Records as ``partition, offset, <payload fields>, arrival``; the scan reads
+    only the value, partition, offset and timestamp columns."""
     typed = records.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
@@ -19,7 +21,7 @@ def _decoded(records: DataFrame) -> DataFrame:
         F.col("timestamp").cast("timestamp").alias("arrival"),
     )
     decoded = decode_payload_columns(typed, "value", keep=["partition", "offset", "arrival"])
-    return decoded.select("partition", "offset", *_PAYLOAD_FIELDS, "arrival")
+    return decoded.select("partition", "offset", *PAYLOAD_FIELDS, "arrival")
 
 
 def one_per_record(df: DataFrame) -> DataFrame:
@@ -72,9 +74,11 @@ def with_event_time(df: DataFrame, clock: str = "payload") -> DataFrame:
 
 
 def valid_events(records: DataFrame, clock: str = "payload") -> DataFrame:
-    """Complete, typed events with their event time, one per record copy (stream-safe).
+    """Complete, typed events with their event time, one row per stored copy.
 
-    Streams merge stored copies in their sink (see ``ratingflow.streaming``).
+    Stream-safe (no aggregation); streams merge copies with
+    ``ratingflow.streaming.common.distinct_records``, tables with
+    ``valid_interactions``.
     """
     return with_event_time(decoded_complete(records), clock).select(*INTERACTION_COLUMNS)
 

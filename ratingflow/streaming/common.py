@@ -18,22 +18,11 @@ COPY_HORIZON = "1 hour"
 
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_scalable_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spilling to local disk, checkpointed
-    to the shared folder) unless the session already names a state store provider.
-
-    The default provider holds every key on the executor heap, which window,
-    copy-detection and whole-stream state outgrow at volume. The choice is
-    recorded in each new checkpoint; existing checkpoints keep theirs.
-    """
-    current = spark.conf.get(_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_PROVIDER_KEY, _ROCKSDB)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        # Counting rows needs a read before every write; the count is only a metric.
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+# Counting rows needs a read before every write; the count is only a metric.
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def distinct_records(events: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
@@ -42,7 +31,6 @@ def distinct_records(events: DataFrame, horizon: str = COPY_HORIZON) -> DataFram
     State is bounded by a watermark on the arrival time, ``horizon`` behind
     the latest arrival. Only for jobs with no event-time state of their own.
     """
-    use_scalable_state(events.sparkSession)
     return events.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
@@ -52,24 +40,36 @@ def valid_event_stream(records: DataFrame, clock: str = "payload") -> DataFrame:
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start streaming queries with ``n`` shuffle (and state) partitions.
-
-    A streaming query fixes its partition count in its checkpoint when it
-    first starts, and adaptive execution does not coalesce streaming
-    shuffles, so the count should match the cluster's task slots rather
-    than the SQL default. The session's own setting is restored afterwards.
+def stream_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Settings for streaming queries started inside the block; the session's own
+    values are restored afterwards (a query copies them when it starts).
+
+    State goes to RocksDB (off-heap, spilling to local disk, checkpointed with
+    the query) unless the session names a state store provider: the default
+    one holds every key on the executor heap, which window, copy-detection
+    and whole-stream state outgrow at volume. ``partitions`` sets the shuffle
+    and state partition count, which a query fixes in its checkpoint when it
+    first starts and which adaptive execution does not coalesce for streams;
+    it should match the cluster's task slots rather than the SQL default.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted: dict[str, str] = {}
+    provider = spark.conf.get(_PROVIDER_KEY, None)
+    if provider is None or provider.endswith("HDFSBackedStateStoreProvider"):
+        wanted[_PROVIDER_KEY] = _ROCKSDB
+        wanted.update(_ROCKSDB_SETTINGS)
+    if partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -123,7 +123,7 @@ def process_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], che
     writer = stream.writeStream.foreachBatch(nonempty_batches(fn)).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    with state_partitions(stream.sparkSession, partitions):
+    with stream_settings(stream.sparkSession, partitions):
         return with_trigger(writer, trigger).start()
 
 
@@ -141,5 +141,5 @@ def write_updates(frame: DataFrame, checkpoint: str, sink: str = "console", trig
         writer = writer.option(key, value)
     if query_name:
         writer = writer.queryName(query_name)
-    with state_partitions(frame.sparkSession, partitions):
+    with stream_settings(frame.sparkSession, partitions):
         return with_trigger(writer, trigger).start()

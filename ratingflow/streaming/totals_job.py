@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.functions.messages import manipulation_message
 from ratingflow.operators.buckets import with_trending_score
-from ratingflow.streaming.common import nonempty_batches, state_partitions, valid_event_stream, with_trigger, write_batch
+from ratingflow.streaming.common import nonempty_batches, stream_settings, valid_event_stream, with_trigger, write_batch
 
 
 def running_totals(events: DataFrame, key: str) -> DataFrame:
@@ -31,7 +31,7 @@ def start_updates(frame: DataFrame, folder: str, checkpoint: str, trigger: dict
         write_batch(batch, folder, batch_id)
 
     w = frame.writeStream.outputMode("update").foreachBatch(nonempty_batches(handle)).option("checkpointLocation", checkpoint)
-    with state_partitions(frame.sparkSession, partitions):
+    with stream_settings(frame.sparkSession, partitions):
         return with_trigger(w, trigger).start()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratingflow.operators.buckets import with_trending_score
 from ratingflow.operators.interactions import valid_events
 from ratingflow.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, high_rated_windows
-from ratingflow.streaming.common import nonempty_batches, state_partitions, use_scalable_state, with_trigger, write_batch
+from ratingflow.streaming.common import nonempty_batches, stream_settings, with_trigger, write_batch
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,6 @@ def windowed_events(records: DataFrame, delay: str = WATERMARK_DELAY, size: str
     stored copies of a record per window judges lateness per window, as the
     aggregation does: a late event can miss one window and count in another.
     """
-    use_scalable_state(records.sparkSession)
     events = valid_events(records, clock).withWatermark("event_time", delay)
     per_window = events.select(
         "partition", "offset", "user_id", "item_id", "rating",
@@ -117,7 +116,7 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
             w = frame.writeStream.outputMode("update").foreachBatch(nonempty_batches(fn)).option(
                 "checkpointLocation", outputs.checkpoint(name)
             )
-            with state_partitions(records.sparkSession, partitions):
+            with stream_settings(records.sparkSession, partitions):
                 started.append(with_trigger(w, trigger).start())
     if "closed" in outputs_wanted:
         for name, frame, path in (("trending", items, outputs.trending), ("user_activity", users, outputs.user_activity)):
@@ -127,6 +126,6 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
                 .option("path", path)
                 .option("checkpointLocation", outputs.checkpoint(name))
             )
-            with state_partitions(records.sparkSession, partitions):
+            with stream_settings(records.sparkSession, partitions):
                 started.append(with_trigger(w, trigger).start())
     return started
