@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "bucket_start"
@@ -22,6 +22,27 @@ def active_users(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return df.select(*scope, "user_id").distinct()
 
 
+# Sketch size for distinct-count estimates: 2**14 buckets, about 0.8% relative
+# standard error on large sets; small sets are counted almost exactly.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str) -> Column:
+    """Estimated number of distinct non-null values of ``col``, as a double.
+
+    Uses Apache DataSketches HLL sketches, which merge map-side (only one
+    bounded sketch per group and task is shuffled) and keep small sets as
+    exact lists of 26-bit hash coupons, so small counts are not skewed by
+    register collisions.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+
+
+def approx_active_users(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Estimated distinct active users per scope, as ``active_users``."""
+    return df.groupBy(*scope).agg(approx_distinct("user_id").alias("active_users"))
+
+
 def item_stats(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per scope and item: ``interaction_count``, ``avg_rating`` and ``trending_score``.
 

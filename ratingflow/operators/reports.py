@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import round_half_even
+from ratingflow.operators.buckets import approx_distinct
 from ratingflow.schemas import ALERT_LINE_SCHEMA, ITEM_WINDOW_LINE_SCHEMA, USER_WINDOW_LINE_SCHEMA
 
 ITEM_DIR = "trending"
@@ -183,8 +184,7 @@ def overview_metrics(item_rows: DataFrame, user_rows: DataFrame, approximate: bo
     )
     both = items.unionByName(users)
     if approximate:
-        di = F.approx_count_distinct("item_id", rsd=0.01).cast("double")
-        du = F.approx_count_distinct("user_id", rsd=0.01).cast("double")
+        di, du = approx_distinct("item_id"), approx_distinct("user_id")
         zero = F.lit(0.0)
     else:
         di, du = F.count_distinct("item_id"), F.count_distinct("user_id")

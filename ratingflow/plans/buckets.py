@@ -5,7 +5,6 @@ time stands for one micro-batch of the stream jobs; all valid events count
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.functions.messages import manipulation_message
 from ratingflow.operators import alerts, buckets
@@ -28,10 +27,8 @@ ACTIVE_USERS_PER_BUCKET_SQL = "WITH " + BUCKETED_CTE + " SELECT DISTINCT bucket_
 
 
 def approx_active_users_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct active users per bucket (HyperLogLog++, about 1% error)."""
-    return bucketed(spark, folder).groupBy(*SCOPE).agg(
-        F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("active_users")
-    )
+    """Estimated distinct active users per bucket, from mergeable HLL sketches."""
+    return buckets.approx_active_users(bucketed(spark, folder), SCOPE)
 
 
 def item_stats_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
