@@ -32,7 +32,7 @@ def approx_distinct(col: str) -> Column:
 
     Uses Apache DataSketches HLL sketches, which merge map-side (only one
     bounded sketch per group and task is shuffled) and keep small sets as
-    exact lists of 26-bit hash coupons, so small counts are not skewed by
+    lists of hash coupons, so small counts are not skewed by
     register collisions.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
