@@ -88,3 +88,22 @@ def test_recent_output_files_take_greatest_names_per_folder(spark):
     rows = [(d, f"part-{n:02d}.json", 1, "{}") for d in ("trending", "user_activity") for n in range(15)]
     got = {(r.dir, r.file_name) for r in ops.recent_output_files(_lines(spark, rows), 10).collect()}
     assert got == {(d, f"part-{n:02d}.json") for d in ("trending", "user_activity") for n in range(5, 15)}
+
+
+def test_output_folder_lines_are_numbered_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-lines-")
+    expected = {}
+    for f in range(3):
+        name = f"part-0000{f}-made-up.json"
+        lines = [_item_line(n % 20, 100 * f + n, 3.0, 1, 3.0) for n in range(25 + 10 * f)]
+        lines[3] = lines[3][:20]  # truncated on purpose
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join(lines) + "\n")
+        expected[name] = lines
+    rows = read_output_lines(spark, folder).collect()
+    assert {r.dir for r in rows} == {os.path.basename(folder)}
+    assert len(rows) == sum(len(v) for v in expected.values())
+    for r in rows:
+        assert expected[r.file_name][r.line_no - 1] == r.line
+    parsed = ops.parse_item_window_lines(read_output_lines(spark, folder, "trending"))
+    assert parsed.count() == len(rows) - 3
