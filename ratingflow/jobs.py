@@ -34,6 +34,11 @@ def _trigger(args):
     return {"availableNow": True} if args.replay else PROCESSING_TRIGGER
 
 
+def _merge_copies(args) -> bool:
+    """Stored replays may hold copies of a record; Kafka delivers each offset once."""
+    return bool(args.replay)
+
+
 def train(spark: SparkSession, args) -> None:
     from ratingflow.operators.training import train_recommender
     from ratingflow.sources.ratings import read_ratings_csv
@@ -45,7 +50,8 @@ def train(spark: SparkSession, args) -> None:
 def windows(spark: SparkSession, args) -> None:
     from ratingflow.streaming.window_job import WindowOutputs, start_window_analytics
 
-    queries = start_window_analytics(_records(spark, args), WindowOutputs(args.out), _trigger(args))
+    queries = start_window_analytics(_records(spark, args), WindowOutputs(args.out), _trigger(args),
+                                     merge_copies=_merge_copies(args))
     if args.replay:
         for q in queries:
             q.awaitTermination()
@@ -58,7 +64,8 @@ def recommend(spark: SparkSession, args) -> None:
     from ratingflow.streaming.recommendation_job import RecommendationOutputs, start_recommendations
 
     users, items = model_factors(load_model(args.model))
-    query, scorer = start_recommendations(_records(spark, args), users, items, RecommendationOutputs(args.out), _trigger(args))
+    query, scorer = start_recommendations(_records(spark, args), users, items, RecommendationOutputs(args.out),
+                                          _trigger(args), merge_copies=_merge_copies(args))
     try:
         query.awaitTermination()
     finally:
@@ -69,7 +76,8 @@ def alerts(spark: SparkSession, args) -> None:
     from ratingflow.streaming.alert_job import start_alerts
 
     out = args.out.rstrip("/")
-    start_alerts(_records(spark, args), f"{out}/alert_log", f"{out}/alerts", f"{out}/_checkpoint", _trigger(args)).awaitTermination()
+    start_alerts(_records(spark, args), f"{out}/alert_log", f"{out}/alerts", f"{out}/_checkpoint", _trigger(args),
+                 merge_copies=_merge_copies(args)).awaitTermination()
 
 
 def dashboard(spark: SparkSession, args) -> None:

@@ -34,9 +34,15 @@ def distinct_records(events: DataFrame, horizon: str = COPY_HORIZON) -> DataFram
     return events.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
-def valid_event_stream(records: DataFrame, clock: str = "payload") -> DataFrame:
-    """Decoded, complete, time-stamped events of a record stream, copies merged."""
-    return distinct_records(valid_events(records, clock))
+def valid_event_stream(records: DataFrame, clock: str = "payload", merge_copies: bool = True) -> DataFrame:
+    """Decoded, complete, time-stamped events of a record stream.
+
+    ``merge_copies`` drops stored copies of a record, which only a replay of
+    stored records can hold; a Kafka source delivers each offset once per
+    query, so live jobs can skip the copy-detection state.
+    """
+    events = valid_events(records, clock)
+    return distinct_records(events) if merge_copies else events
 
 
 @contextmanager

@@ -36,15 +36,17 @@ def start_updates(frame: DataFrame, folder: str, checkpoint: str, trigger: dict
 
 
 def start_totals(records: DataFrame, key: str, folder: str, checkpoint: str, trigger: dict | None = None,
-                 partitions: int | None = None) -> StreamingQuery:
+                 partitions: int | None = None, merge_copies: bool = True) -> StreamingQuery:
     """Start the running totals per ``key``. The state keeps one row per key."""
-    return start_updates(running_totals(valid_event_stream(records), key), folder, checkpoint, trigger, partitions)
+    events = valid_event_stream(records, merge_copies=merge_copies)
+    return start_updates(running_totals(events, key), folder, checkpoint, trigger, partitions)
 
 
 def start_stream_repeats(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
-                         partitions: int | None = None) -> StreamingQuery:
+                         partitions: int | None = None, merge_copies: bool = True) -> StreamingQuery:
     """Start whole-stream repeat detection; the state keeps one row per rated pair."""
-    return start_updates(running_repeats(valid_event_stream(records)), folder, checkpoint, trigger, partitions)
+    events = valid_event_stream(records, merge_copies=merge_copies)
+    return start_updates(running_repeats(events), folder, checkpoint, trigger, partitions)
 
 
 def latest_values(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:

@@ -49,19 +49,21 @@ class WindowOutputs:
 
 
 def windowed_events(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE,
-                    slide: str = WINDOW_SLIDE, clock: str = "payload") -> DataFrame:
+                    slide: str = WINDOW_SLIDE, clock: str = "payload", merge_copies: bool = True) -> DataFrame:
     """Valid events, one row per event and sliding window, with the watermark set.
 
     The ``window`` column carries the event-time watermark, so dropping
     stored copies of a record per window judges lateness per window, as the
     aggregation does: a late event can miss one window and count in another.
+    ``merge_copies=False`` skips that step for sources that deliver each
+    record once (Kafka).
     """
     events = valid_events(records, clock).withWatermark("event_time", delay)
     per_window = events.select(
         "partition", "offset", "user_id", "item_id", "rating",
         F.window("event_time", size, slide).alias("window"),
     )
-    return per_window.dropDuplicates(["partition", "offset", "window"])
+    return per_window.dropDuplicates(["partition", "offset", "window"]) if merge_copies else per_window
 
 
 def item_window_stream(windowed: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def _flat(df: DataFrame) -> DataFrame:
 def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger: dict | None = None,
                            threshold: float = 4.5, delay: str = WATERMARK_DELAY,
                            outputs_wanted: tuple[str, ...] = ("updates", "closed"),
-                           partitions: int | None = None) -> list[StreamingQuery]:
+                           partitions: int | None = None, merge_copies: bool = True) -> list[StreamingQuery]:
     """Start the window job's queries and return them.
 
     ``updates``: item windows and the high-rated ones (one ``foreachBatch``
@@ -99,7 +101,7 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
     watermark passes their end, each with its own checkpoint.
     ``partitions`` sets the state partition count of newly started queries.
     """
-    windowed = windowed_events(records, delay)
+    windowed = windowed_events(records, delay, merge_copies=merge_copies)
     items = item_window_stream(windowed)
     users = user_window_stream(windowed)
     started = []
