@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+from ratingflow.sources.tables import spread
+
 # The scoring kernel travels with each task, so executors need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -159,7 +161,8 @@ class CatalogueScorer:
 
     def top_k(self, user_factors: DataFrame) -> DataFrame:
         """``user_id, rank, item_id, score``: each user's k best items (ties by lower item id)."""
-        users = user_factors.select(F.col("id").cast("int").alias("user_id"), "features")
+        # Scoring is matrix work per user; use every task slot even for a small table.
+        users = spread(user_factors.select(F.col("id").cast("int").alias("user_id"), "features"))
         if not self._blocks:
             return users.sparkSession.createDataFrame([], RECOMMENDATION_SCHEMA)
         parts = [users.mapInPandas(_kernel(ids, mat, self.k), RECOMMENDATION_SCHEMA) for ids, mat in self._blocks]
