@@ -201,13 +201,15 @@ def recent_output_files(lines: DataFrame, n: int = 10) -> DataFrame:
     """Every line of the ``n`` greatest file names (byte order) of each output folder.
 
     File names carry no time, so this is not the newest output; it is the
-    slice the dashboard reads. The chosen names (at most ``n`` per folder)
-    are broadcast into a semi-join.
+    slice the dashboard reads. The ranking keeps ``n`` names per folder and
+    task before its shuffle; the chosen names (``n`` per folder) then filter
+    the lines by a semi-join, which adaptive execution broadcasts once it has
+    measured them.
     """
     names = lines.select("dir", "file_name").distinct()
     w = Window.partitionBy("dir").orderBy(F.col("file_name").desc())
     chosen = names.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
-    return lines.join(F.broadcast(chosen), ["dir", "file_name"], "left_semi")
+    return lines.join(chosen, ["dir", "file_name"], "left_semi")
 
 
 def recent_windows(item_rows: DataFrame, n: int = 10) -> DataFrame:
