@@ -24,23 +24,66 @@ def _seconds(interval: str) -> int:
     return int(float(number) * scale)
 
 
-def batch_watermarks(events: DataFrame, trigger: str = "10 seconds", delay: str = WATERMARK_DELAY) -> DataFrame:
+def batch_watermarks(events: DataFrame, trigger: str = "10 seconds", delay: str = WATERMARK_DELAY,
+                     block_triggers: int = 8640) -> DataFrame:
     """Per trigger with data: ``trigger_start`` and the ``late_watermark`` its late-row
     filter uses (null while no watermark exists yet).
 
-    One row per non-empty trigger, so the ordered running maximum below runs
-    over a table that grows with the stream's time span, not its volume.
+    The running maximum of event time over triggers is computed in two
+    levels so that no task orders the whole timeline: within blocks of
+    ``block_triggers`` consecutive triggers (a day of 10-second triggers),
+    then across the per-block summaries, one row per block. Lookbacks of one
+    or two batches that cross a block boundary read the previous blocks'
+    last two triggers.
     """
     step = _seconds(trigger)
     per = events.groupBy(F.window("arrival", trigger)["start"].alias("trigger_start")).agg(
         F.max("event_time").alias("max_event_time")
     )
-    w = Window.orderBy("trigger_start")
-    per = per.withColumn("_run_max", F.max("max_event_time").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    prev_start = F.lag("trigger_start", 1).over(w)
-    gap = F.unix_micros(F.col("trigger_start")) - F.unix_micros(prev_start)
-    seen = F.when(gap == F.lit(step * 1_000_000), F.lag("_run_max", 2).over(w)).otherwise(F.lag("_run_max", 1).over(w))
-    return per.select(
+    per = per.withColumn("_k", F.floor(F.unix_micros("trigger_start") / F.lit(step * 1_000_000)).cast("bigint"))
+    per = per.withColumn("_b", F.floor(F.col("_k") / F.lit(block_triggers)).cast("bigint"))
+
+    up = Window.partitionBy("_b").orderBy("_k")
+    down = Window.partitionBy("_b").orderBy(F.col("_k").desc())
+    per = (
+        per.withColumn("_lr", F.max("max_event_time").over(up.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_pos", F.row_number().over(up))
+        .withColumn("_rpos", F.row_number().over(down))
+        .withColumn("_lk1", F.lag("_k", 1).over(up))
+        .withColumn("_lr1", F.lag("_lr", 1).over(up))
+        .withColumn("_lr2", F.lag("_lr", 2).over(up))
+    )
+
+    ends = per.where(F.col("_rpos") <= 2).groupBy("_b").agg(
+        F.max(F.when(F.col("_rpos") == 1, F.col("_k"))).alias("_last_k"),
+        F.max(F.when(F.col("_rpos") == 1, F.col("_lr"))).alias("_bmax"),
+        F.max(F.when(F.col("_rpos") == 2, F.col("_lr"))).alias("_second_lr"),
+        F.count(F.lit(1)).alias("_ends"),
+    )
+    blocks = Window.orderBy("_b")
+    prior = F.max("_bmax").over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.withColumn("_prior", prior)
+    ends = (
+        ends.withColumn("_r_last", F.greatest("_prior", "_bmax"))
+        .withColumn("_r_second", F.when(F.col("_ends") == 2, F.greatest("_prior", "_second_lr")))
+        .withColumn("_pb_last_k", F.lag("_last_k", 1).over(blocks))
+        .withColumn("_pb_r_last", F.lag("_r_last", 1).over(blocks))
+        .withColumn("_pb_r_second", F.lag("_r_second", 1).over(blocks))
+        .withColumn("_ppb_r_last", F.lag("_r_last", 2).over(blocks))
+    )
+    joined = per.join(
+        ends.select("_b", "_prior", "_pb_last_k", "_pb_r_last", "_pb_r_second", "_ppb_r_last"), "_b"
+    )
+    pos = F.col("_pos")
+    prev_k = F.when(pos >= 2, F.col("_lk1")).otherwise(F.col("_pb_last_k"))
+    prev_r = F.when(pos >= 2, F.greatest("_prior", "_lr1")).otherwise(F.col("_pb_r_last"))
+    prev2_r = (
+        F.when(pos >= 3, F.greatest("_prior", "_lr2"))
+        .when(pos == 2, F.col("_pb_r_last"))
+        .otherwise(F.coalesce(F.col("_pb_r_second"), F.col("_ppb_r_last")))
+    )
+    seen = F.when(F.col("_k") - prev_k == 1, prev2_r).otherwise(prev_r)
+    return joined.select(
         "trigger_start",
         "max_event_time",
         (seen - F.expr(f"INTERVAL {_seconds(delay)} SECONDS")).alias("late_watermark"),

@@ -43,3 +43,44 @@ def test_drops_match_the_stream(spark):
            for r in late_drop_counts(drops).collect()}
     assert reported[3] == 4
     assert got == {b: n for b, n in reported.items() if n}
+
+
+def _one_task_watermarks(per_trigger, step, delay):
+    """The same watermarks by a plain ordered scan, for comparison."""
+    out, run, history = {}, None, []
+    for k, m in sorted(per_trigger.items()):
+        prev = history[-1] if history else None
+        if prev is None:
+            seen = None
+        elif prev[0] == k - 1:
+            seen = history[-2][1] if len(history) >= 2 else None
+        else:
+            seen = prev[1]
+        out[k] = None if seen is None else seen - delay
+        run = m if run is None else max(run, m)
+        history.append((k, run))
+    return out
+
+
+def test_two_level_watermarks_match_an_ordered_scan(spark):
+    import random
+
+    from ratingflow.operators.lateness import batch_watermarks
+
+    rng = random.Random(4)
+    triggers = sorted(rng.sample(range(0, 400), 120))
+    rows = []
+    for k in triggers:
+        for _ in range(rng.randint(1, 3)):
+            rows.append((T0 + dt.timedelta(seconds=10 * k + rng.randint(0, 9)),
+                         T0 + dt.timedelta(seconds=10 * k - rng.randint(-30, 600))))
+    events = spark.createDataFrame(rows, "arrival timestamp, event_time timestamp")
+    per = {}
+    for a, e in rows:
+        k = int((a - T0).total_seconds()) // 10
+        per[k] = max(per.get(k, e), e)
+    want = _one_task_watermarks(per, 10, dt.timedelta(seconds=10))
+    for block in (1, 2, 3, 7, 8640):
+        got = {int((r.trigger_start - T0.replace(tzinfo=None)).total_seconds()) // 10: r.late_watermark
+               for r in batch_watermarks(events, block_triggers=block).collect()}
+        assert got == {k: (None if v is None else v.replace(tzinfo=None)) for k, v in want.items()}, block
