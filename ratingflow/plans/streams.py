@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.operators import lateness
 from ratingflow.operators.reports import parse_item_window_lines, parse_user_window_lines
-from ratingflow.plans.interactions import VALID_INTERACTIONS_SQL
-from ratingflow.plans.model import _FACTORS_CTE, _TOP5, item_factors, user_factors
+from ratingflow.plans.interactions import VALID_INTERACTIONS_SQL, valid
+from ratingflow.plans.model import FACTORS_CTE, TOP5_TEMPLATE, item_factors, user_factors
 from ratingflow.plans.buckets import MANIPULATION_ALERTS_SQL, TRENDING_ITEM_ALERTS_SQL, USER_SPIKE_ALERTS_SQL
 from ratingflow.plans.sql_parts import BUCKETED_CTE, VALID_INTERACTIONS_CTE
-from ratingflow.plans.windows import _WINDOWED_CTE
+from ratingflow.plans.windows import WINDOWED_CTE
 from ratingflow.schemas import INTERACTION_COLUMNS
 from ratingflow.session import run_dir
 from ratingflow.sources.outputs import read_output_lines
@@ -154,10 +155,10 @@ def stream_manipulation_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 INGEST_INTERACTIONS_SQL = VALID_INTERACTIONS_SQL
 
-CLOSED_ITEM_WINDOWS_SQL = "WITH " + _WINDOWED_CTE + """
+CLOSED_ITEM_WINDOWS_SQL = "WITH " + WINDOWED_CTE + """
 SELECT * FROM item_windows WHERE window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 10 SECOND"""
 
-CLOSED_USER_WINDOWS_SQL = "WITH " + _WINDOWED_CTE + """
+CLOSED_USER_WINDOWS_SQL = "WITH " + WINDOWED_CTE + """
 SELECT * FROM user_windows WHERE window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 10 SECOND"""
 
 WINDOW_ANALYTICS_SQL = CLOSED_ITEM_WINDOWS_SQL
@@ -193,16 +194,13 @@ ALERT_STREAM_SQL = "WITH " + BUCKETED_CTE + ", t AS (" + _alert_part(
 SELECT bucket_start, strftime(bucket_start + INTERVAL 10 SECOND, '%Y-%m-%d %H:%M:%S') AS alert_time, alert_type,
        user_id, item_id, event_count, avg_rating, message FROM a"""
 
-RECOMMENDATION_STREAM_SQL = "WITH " + BUCKETED_CTE + _FACTORS_CTE + """,
+RECOMMENDATION_STREAM_SQL = "WITH " + BUCKETED_CTE + FACTORS_CTE + """,
 active AS (SELECT DISTINCT bucket_start, user_id FROM bucketed),
-top5 AS (""" + _TOP5.format(users="uf") + """)
+top5 AS (""" + TOP5_TEMPLATE.format(users="uf") + """)
 SELECT a.bucket_start, a.user_id, t.rank, t.item_id, t.score FROM active a JOIN top5 t USING (user_id)"""
 
 
 def late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Per window, the valid events a 10-second watermark drops as late when the
     records arrive in arrival order with a trigger every 10 seconds."""
-    from ratingflow.operators.lateness import late_event_drops as drops
-    from ratingflow.plans.interactions import valid
-
-    return drops(valid(spark, folder))
+    return lateness.late_event_drops(valid(spark, folder))
