@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators import interactions as ops
 from ratingflow.plans.sql_parts import DECODED_RECORDS_CTE, VALID_INTERACTIONS_CTE
+from ratingflow.schemas import INTERACTION_COLUMNS
 from ratingflow.session import run_dir
 from ratingflow.sources.records import publish_records
 from ratingflow.sources.tables import read_table
@@ -42,8 +43,13 @@ SELECT partition, "offset", user_id, item_id, rating, payload_time, event_time,
 
 
 def interactions_processing_clock(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete events stamped with the processing clock rather than their payload time."""
-    return ops.one_per_record(ops.with_event_time(ops.decoded_complete(records(spark, folder)), clock="processing"))
+    """Complete events stamped with the processing clock rather than their payload time.
+
+    The clock is one value per query, so stored copies stay identical rows
+    and a whole-row ``distinct`` (a hash aggregate) merges them.
+    """
+    stamped = ops.with_event_time(ops.decoded_complete(records(spark, folder)), clock="processing")
+    return stamped.select(*INTERACTION_COLUMNS).distinct()
 
 
 def valid_interactions_in_range(spark: SparkSession, folder: str) -> DataFrame:
