@@ -50,16 +50,24 @@ class WindowOutputs:
 
 def windowed_events(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE,
                     slide: str = WINDOW_SLIDE, clock: str = "payload", merge_copies: bool = True) -> DataFrame:
-    """Valid events, one row per event and sliding window, with the watermark set.
+    """Valid events of raw topic records, one row per event and sliding window,
+    with the watermark set (see ``windowed_typed_events``)."""
+    return windowed_typed_events(valid_events(records, clock), delay, size, slide, merge_copies)
+
+
+def windowed_typed_events(events: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE,
+                          slide: str = WINDOW_SLIDE, merge_copies: bool = True) -> DataFrame:
+    """Typed events (``partition, offset, user_id, item_id, rating, event_time``), one
+    row per event and sliding window, with the watermark set.
 
     The ``window`` column carries the event-time watermark, so dropping
     stored copies of a record per window judges lateness per window, as the
     aggregation does: a late event can miss one window and count in another.
     ``merge_copies=False`` skips that step for sources that deliver each
-    record once (Kafka).
+    record once (Kafka, or an ingested table that already merged copies).
     """
-    events = valid_events(records, clock).withWatermark("event_time", delay)
-    per_window = events.select(
+    watermarked = events.withWatermark("event_time", delay)
+    per_window = watermarked.select(
         "partition", "offset", "user_id", "item_id", "rating",
         F.window("event_time", size, slide).alias("window"),
     )
@@ -89,7 +97,8 @@ def _flat(df: DataFrame) -> DataFrame:
 def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger: dict | None = None,
                            threshold: float = 4.5, delay: str = WATERMARK_DELAY,
                            outputs_wanted: tuple[str, ...] = ("updates", "closed"),
-                           partitions: int | None = None, merge_copies: bool = True) -> list[StreamingQuery]:
+                           partitions: int | None = None, merge_copies: bool = True,
+                           typed: bool = False) -> list[StreamingQuery]:
     """Start the window job's queries and return them.
 
     ``updates``: item windows and the high-rated ones (one ``foreachBatch``
@@ -100,8 +109,14 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
     ``closed``: item and user windows appended as JSON lines once the
     watermark passes their end, each with its own checkpoint.
     ``partitions`` sets the state partition count of newly started queries.
+    With ``typed=True``, ``records`` is already a stream of typed events (for
+    example the ingested interactions table read as a stream), so the job
+    skips decoding.
     """
-    windowed = windowed_events(records, delay, merge_copies=merge_copies)
+    if typed:
+        windowed = windowed_typed_events(records, delay, merge_copies=merge_copies)
+    else:
+        windowed = windowed_events(records, delay, merge_copies=merge_copies)
     items = item_window_stream(windowed)
     users = user_window_stream(windowed)
     started = []
