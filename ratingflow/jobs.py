@@ -1,6 +1,7 @@
 """Command-line entry points for the jobs.
 
     python -m ratingflow.jobs train --ratings ratings.csv --model /shared/model --preview /shared/preview
+    python -m ratingflow.jobs ingest --servers broker:9092 --out /shared/interactions
     python -m ratingflow.jobs windows --servers broker:9092 --out /shared/windows
     python -m ratingflow.jobs recommend --servers broker:9092 --model /shared/model --out /shared/recs
     python -m ratingflow.jobs alerts --servers broker:9092 --out /shared/alerts
@@ -47,6 +48,14 @@ def train(spark: SparkSession, args) -> None:
     summary.show(truncate=False)
 
 
+def ingest(spark: SparkSession, args) -> None:
+    from ratingflow.streaming.ingest import start_ingest
+
+    out = args.out.rstrip("/")
+    start_ingest(_records(spark, args), f"{out}/table", f"{out}/_checkpoint", _trigger(args),
+                 merge_copies=_merge_copies(args)).awaitTermination()
+
+
 def windows(spark: SparkSession, args) -> None:
     from ratingflow.streaming.window_job import WindowOutputs, start_window_analytics
 
@@ -103,7 +112,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model", required=True)
     p.add_argument("--preview", required=True)
 
-    for name in ("windows", "recommend", "alerts"):
+    for name in ("ingest", "windows", "recommend", "alerts"):
         p = sub.add_parser(name)
         p.add_argument("--servers", default="localhost:9092")
         p.add_argument("--topic", default="user-interactions")
@@ -120,7 +129,9 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"ratingflow-{args.job}")
-    {"train": train, "windows": windows, "recommend": recommend, "alerts": alerts, "dashboard": dashboard}[args.job](spark, args)
+    jobs = {"train": train, "ingest": ingest, "windows": windows, "recommend": recommend, "alerts": alerts,
+            "dashboard": dashboard}
+    jobs[args.job](spark, args)
 
 
 if __name__ == "__main__":
