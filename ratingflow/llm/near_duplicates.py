@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.components import connected_components
 from ratingflow.llm.text import find_words, mix, runs, text_bytes, windows
-from ratingflow.llm.totals import KeyFilter, key_filter, sum_arrays
+from ratingflow.llm.totals import key_filter, sum_arrays
 from ratingflow.session import shared_dir
 
 WORDS = 5
@@ -62,79 +62,80 @@ def _count(width: int):
     return count
 
 
-def _describe(common, width: int, percent: int):
-    """Per document: the size of its set, a name for the set, and the shingles whose regions it enters."""
+def _name(shingles: np.ndarray) -> int:
+    return int(mix(shingles).sum(dtype=np.uint64).view(np.int64))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = common.value
+
+def _names(width: int):
+    """Size and name of each document's set."""
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, chosen = [], [], []
-            for shingles in _shingles(batch, width):
-                size = len(shingles)
-                # a partner lacks at most size - ceil(percent% of size) of these shingles
-                regions = size - -(-percent * size // 100) + 1 if size else 0
-                order = np.argsort(counts[_rank(shingles)], kind="stable")[:regions]
-                sizes.append(size)
-                names.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
-                chosen.append(shingles[order].view(np.int64))
-            ends = np.cumsum([0, *map(len, chosen)]).astype(np.int32)
-            flat = pa.array(np.concatenate(chosen) if chosen else np.zeros(0, np.int64))
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "size": pa.array(sizes, pa.int64()),
-                    "name": pa.array(names, pa.int64()),
-                    "regions": pa.ListArray.from_arrays(pa.array(ends), flat),
-                }
-            )
-
-    return describe
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            found = [(len(shingles), _name(shingles)) for shingles in _shingles(batch, width)]
+            size, name = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
+            yield pa.record_batch([batch["id"], size, name], ["id", "size", "node"])
+
+    return names
+
+
+def _rare(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles: a partner lacks at most all but one of them."""
+    regions = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return shingles[np.argsort(counts[_rank(shingles)], kind="stable")[:regions]]
+
+
+def _regions(batches: Iterator[pa.RecordBatch], counts: np.ndarray, width: int, percent: int):
+    """Per batch: the regions that documents enter, rare shingles first, with each one's place, set name and set size."""
     for batch in batches:
-        regions = batch["regions"]
-        yield regions.flatten().to_numpy().view(np.uint64), np.repeat(
-            batch["name"].to_numpy(), regions.value_lengths().to_numpy()
-        )
+        parts = []
+        for shingles in _shingles(batch, width):
+            if len(shingles):
+                rare = _rare(shingles, counts, percent)
+                named = np.full((len(rare), 2), (_name(shingles), len(shingles)))
+                parts.append((rare, np.arange(len(rare)), *named.T))
+        if parts:
+            yield tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _entries(common, width: int, percent: int):
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for region, _, name, _ in _regions(batches, common.value, width, percent):
+            yield region, name
 
+    return entries
+
+
+def _keep_shared(shared, common, width: int, percent: int):
+    """The entries into regions that several sets enter."""
 
-def _keep_shared(wanted):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared: KeyFilter = wanted.value
-        for batch in batches:
-            regions, lengths = batch["regions"].flatten().to_numpy(), batch["regions"].value_lengths().to_numpy()
-            row = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            kept = np.flatnonzero(shared.has(regions.view(np.uint64)))
-            yield pa.record_batch(
-                {
-                    "region": pa.array(regions[kept]),
-                    "place": pa.array(place[kept].astype(np.int64)),
-                    "node": batch["node"].take(pa.array(row[kept])),
-                    "size": batch["size"].take(pa.array(row[kept])),
-                }
-            )
+        for columns in _regions(batches, common.value, width, percent):
+            kept = np.flatnonzero(shared.value.has(columns[0]))
+            arrays = [pa.array(column[kept].view(np.int64)) for column in columns]
+            yield pa.record_batch(arrays, ["region", "place", "node", "size"])
 
     return keep
 
 
 def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        ids = batch["node"].to_numpy()
+        ids = batch[0].to_numpy()
         yield mix(ids.view(np.uint64)), ids
 
 
-def _sets(wanted, width: int):
-    """The whole sets of the documents that a filter of ids lets through."""
+def _sets(wanted, common, width: int, percent: int, whole: bool):
+    """The sets of the documents that a filter of ids lets through, or only their rarest shingles."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value.has(mix(batch["id"].to_numpy().view(np.uint64)))))
             found = list(_shingles(batch, width))
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            flat = pa.array(np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64))
-            yield pa.record_batch({"node": batch["id"], "shingles": pa.ListArray.from_arrays(pa.array(ends), flat)})
+            shown = [x if whole or not len(x) else _rare(x, common.value, percent) for x in found]
+            ends = np.cumsum([0, *map(len, shown)]).astype(np.int32)
+            flat = pa.array(np.concatenate(shown).view(np.int64) if shown else np.zeros(0, np.int64))
+            columns = [[_name(x) for x in found], [len(x) for x in found]]
+            lists = pa.ListArray.from_arrays(pa.array(ends), flat)
+            yield pa.record_batch([*(pa.array(x, pa.int64()) for x in columns), lists], ["node", "size", "shingles"])
 
     return sets
 
@@ -166,25 +167,45 @@ def near_duplicates(
     common = spark.sparkContext.broadcast(
         sum_arrays(texts.select("text"), _count(width), 1 << COUNTER_BITS).astype(np.float32)
     )
-    described = texts.mapInArrow(
-        _describe(common, width, percent), "id long, size long, name long, regions array<long>"
-    ).checkpoint()
-    # documents with equal sets are represented by the smallest id among them
-    heads = described.filter("size > 0 and id is not null").groupBy("name", "size").agg(F.min("id").alias("node"))
-    named = described.select("id", "size", "name").join(heads, ["name", "size"], "left").select("id", "size", "node")
-    named = named.checkpoint()
-
-    shared = spark.sparkContext.broadcast(key_filter(described.select("name", "regions"), _entries))
+    named = texts.mapInArrow(_names(width), "id long, size long, node long").checkpoint()
+    # equal sets have one name, and the smallest id among their documents stands for them
+    heads = named.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id")).checkpoint()
+
+    linkable = texts.filter("id is not null").select("text")
+    shared = spark.sparkContext.broadcast(key_filter(linkable, _entries(common, width, percent), bits=26))
+    entered = linkable.mapInArrow(
+        _keep_shared(shared, common, width, percent), "region long, place long, node long, size long"
+    )
+    # copies enter many regions together: regions whose outermost members agree are read as one
+    other = F.xxhash64("node")
+    outer = entered.groupBy("region").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), F.min(other).alias("c"), F.max(other).alias("d")
+    )
+    outer = outer.filter("a < b").select("region", F.xxhash64("a", "b", "c", "d").alias("merged"))
     members = (
-        described.filter("size > 0 and id is not null")
-        .select(F.col("id").alias("node"), "size", "name", "regions")
-        .mapInArrow(_keep_shared(shared), "region long, place long, node long, size long")
-        .join(named.filter("id = node").select("node").distinct(), "node", "left_semi")
-        .distinct()
+        entered.join(outer, "region")
+        .groupBy(F.col("merged").alias("region"), "node")
+        .agg(F.min("place").alias("place"), F.min("size").alias("size"))
         .checkpoint()
     )
-    wanted = spark.sparkContext.broadcast(key_filter(members.select("node"), _ids, shared=False))
-    sets = texts.filter("id is not null").mapInArrow(_sets(wanted, width), "node long, shingles array<long>").checkpoint()
+
+    def compared(pairs: DataFrame, whole: bool, condition: str) -> DataFrame:
+        """The pairs whose sets, whole or only their rarest shingles, have enough in common."""
+        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(heads, "node").select("id")
+        ends = spark.sparkContext.broadcast(key_filter(ends, _ids, shared=False, bits=24))
+        sets = texts.filter("id is not null").mapInArrow(
+            _sets(ends, common, width, percent, whole), "node long, size long, shingles array<long>"
+        )
+        return (
+            pairs.join(sets.toDF("a", "n", "x"), "a")
+            .join(sets.toDF("b", "m", "y"), "b")
+            .withColumn("common", F.size(F.array_intersect("x", "y")))
+            .filter(condition)
+            .select("a", "b")
+            .distinct()
+            .checkpoint()
+        )
+
     links, groups, turn = None, None, 0
     while True:
         active = members.withColumn("component", F.col("node"))
@@ -207,15 +228,11 @@ def near_duplicates(
             .filter(_may_link("m", "p", percent))
             .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b"))
             .distinct()
+            .checkpoint()
         )
-        compared = (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .withColumn("common", F.size(F.array_intersect("x", "y")))
-            .filter(f"{100 + percent} * common >= {percent} * (size(x) + size(y))")
-            .select("a", "b")
-        )
-        fresh = compared.checkpoint()
+        # few pairs share enough of their rarest shingles; only those are compared in full
+        likely = compared(pairs, False, f"common >= least(size(x) - n, size(y) - m) + ceil({percent} * (n + m) / {100 + percent})")
+        fresh = compared(likely, True, f"{100 + percent} * common >= {percent} * (n + m)")
         if not fresh.isEmpty():
             links = fresh if links is None else links.union(fresh)
             groups = connected_components(links)
@@ -223,12 +240,14 @@ def near_duplicates(
             pivots.select("region", "node"), ["region", "node"], "left_anti"
         )
         turn += 1
-    component = F.col("node")
-    if groups is not None:
-        named = named.join(groups, "node", "left")
-        component = F.coalesce("component", "node")
-    return named.select(
+    if groups is None:
+        least = heads.withColumnRenamed("id", "least")
+    else:
+        heads = heads.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        ids = heads.groupBy("component").agg(F.min("id").alias("least"))
+        least = heads.join(ids, "component").select("node", "least")
+    return named.join(least, "node", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce(component, "id")).alias("component_id"),
+        F.when(F.col("id").isNotNull(), F.coalesce("least", "id")).alias("component_id"),
     )
