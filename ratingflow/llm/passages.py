@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ratingflow.llm.text import Words, find_words, runs, text_bytes, windows
+from ratingflow.llm.text import Words, find_words, mix, runs, text_bytes, windows
 from ratingflow.llm.totals import KeyFilter, key_filter
 from ratingflow.session import shared_dir
 
@@ -87,6 +87,22 @@ def _candidates(wanted):
     return candidates
 
 
+def _held(wanted, inside: bool):
+    """The rows whose id a filter of ids lets through, or the others."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value.has(mix(batch["id"].to_numpy().view(np.uint64))) == inside))
+
+    return held
+
+
+def _id_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        ids = batch["id"].to_numpy()
+        yield mix(ids.view(np.uint64)), ids
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of the given windows out of each text; the others are joined by one space."""
     for batch in batches:
@@ -148,15 +164,19 @@ def remove_repeated_passages(
         .select("id", "version", "start", F.posexplode("hashes").alias("step", "hash"))
         .select("hash", "id", "version", (F.col("start") + F.col("step")).alias("place"))
     )
-    least = found.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    least = found.groupBy("hash").agg(F.min("id").alias("least"))
     removed = (
-        found.join(least.select("hash", "least"), "hash")
+        found.join(least, "hash")
         .filter("least < id")
         .groupBy("id", "version")
         .agg(F.collect_set("place").alias("places"))
+        .checkpoint()
     )
-    joined = texts.join(removed, ["id", "version"], "left")
-    kept = joined.select(*(["row"] if keep else []), "own_id", "text", "places")
+    # texts that lose nothing need not be shuffled
+    touched = spark.sparkContext.broadcast(key_filter(removed.select("id"), _id_entries, shared=False, bits=25))
+    some = texts.mapInArrow(_held(touched, True), texts.schema).join(removed, ["id", "version"], "left")
+    rest = texts.mapInArrow(_held(touched, False), texts.schema).withColumn("places", F.lit(None).cast("array<int>"))
+    kept = some.unionByName(rest).select(*(["row"] if keep else []), "own_id", "text", "places")
     added = [("kept_text", StringType()), ("n_words", LongType()), ("n_removed", LongType())]
     fields = [*kept.drop("text", "places").schema.fields, *(StructField(*field) for field in added)]
     return kept.mapInArrow(_cut, StructType(fields)).withColumnRenamed("own_id", id_column)

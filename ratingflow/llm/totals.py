@@ -24,9 +24,13 @@ def sum_arrays(frame: DataFrame, count: Callable[[Batches], np.ndarray], size: i
     """
 
     def rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        packed = [values.astype(np.int64).tobytes() for values in parts.values()]
+        packed = [values.astype(np.min_scalar_type(-np.abs(values).max() - 1)).tobytes() for values in parts.values()]
         return pa.record_batch({"piece": pa.array(parts, pa.int32()), "numbers": pa.array(packed, pa.binary())})
 
+    def unpacked(piece: int, packed: bytes) -> np.ndarray:
+        length = min(PIECE, size - piece * PIECE)
+        return np.frombuffer(packed, f"i{len(packed) // length}").astype(np.int64)
+
     def partition(batches: Batches) -> Batches:
         numbers = count(batches)
         parts = {at // PIECE: numbers[at : at + PIECE] for at in range(0, size, PIECE)}
@@ -36,14 +40,14 @@ def sum_arrays(frame: DataFrame, count: Callable[[Batches], np.ndarray], size: i
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, packed in zip(batch["piece"].to_pylist(), batch["numbers"], strict=True):
-                values = np.frombuffer(packed.as_buffer(), np.int64)
+                values = unpacked(piece, packed.as_buffer())
                 sums[piece] = sums[piece] + values if piece in sums else values
         yield rows(sums)
 
     kind = "piece int, numbers binary"
     total = np.zeros(size, np.int64)
     for piece, packed in frame.mapInArrow(partition, kind).repartition("piece").mapInArrow(add, kind).collect():
-        total[piece * PIECE : (piece + 1) * PIECE] = np.frombuffer(packed, np.int64)
+        total[piece * PIECE : (piece + 1) * PIECE] = unpacked(piece, packed)
     return total
 
 
