@@ -119,7 +119,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sha1("payload"), F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
         "record_type",
         record_number(F.col("refers_to")).alias("refers_to"),
-    )
+    ).checkpoint()
     # a revisit's payload is that of the record it refers to; equal digests mean equal payloads
     lengths = records.filter("own_bytes is not null").groupBy("payload_digest").agg(F.max("own_bytes").alias("payload_bytes"))
     return records.join(lengths, "payload_digest", "left").select(
