@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ratingflow.schemas import PAYLOAD_SCHEMA
 
 # JSON's insignificant white space.
 _JSON_SPACE = " \t\n\r"
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def one_object(text: Column, schema: StructType, **options: str) -> Column:
+    """Read text as the only element of a JSON array: null, or not of size 1, unless
+    it is exactly one JSON object, so nothing may follow the object."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {**_STRICT, **options})
+
 
 PAYLOAD_FIELDS = ["user_id", "item_id", "rating", "payload_time"]
 
@@ -21,10 +30,11 @@ def is_json_object_text(text: Column) -> Column:
 
 
 def _rating_rule(rating: Column, text: Column) -> Column:
-    # Spark also reads the quoted spellings of NaN and Infinity; only "NaN" counts.
-    special = F.isnan(rating) | (F.abs(rating) == F.lit(float("inf")))
-    quoted = text.rlike(r'"rating"\s*:\s*"') & ~text.rlike(r'"rating"\s*:\s*"NaN"')
-    return F.when(special & quoted, F.lit(None).cast("float")).otherwise(rating)
+    # Quoted text reads as a number only if it is "NaN". A bare Infinity makes the
+    # payload unreadable once such tokens are not allowed; a quoted one does not.
+    endless = F.abs(rating) == F.lit(float("inf"))
+    quoted = one_object(text, PAYLOAD_SCHEMA, allowNonNumericNumbers="false").isNotNull()
+    return F.when(endless & quoted, F.lit(None).cast("float")).otherwise(rating)
 
 
 def decode_payload_columns(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -46,29 +56,13 @@ def decode_payload_columns(df: DataFrame, value: str = "value", keep: list[str]
     keep = list(keep or [])
     text = F.col(value).cast("string")
     staged = df.select(*keep, text.alias("_text"), is_json_object_text(text).alias("_ok"))
-    parsed = staged.select(*keep, "_text", "_ok", F.inline(F.array(F.from_json(F.col("_text"), PAYLOAD_SCHEMA))))
-    ok = F.col("_ok")
+    read = F.inline(F.array(F.struct(one_object(F.col("_text"), PAYLOAD_SCHEMA).alias("_all"))))
+    parsed = staged.select(*keep, "_text", "_ok", read)
+    ok, event = F.col("_ok") & (F.size("_all") == 1), F.col("_all")[0]
     return parsed.select(
         *keep,
-        F.when(ok, F.col("user_id")).alias("user_id"),
-        F.when(ok, F.col("item_id")).alias("item_id"),
-        F.when(ok, _rating_rule(F.col("rating"), F.col("_text"))).alias("rating"),
-        F.when(ok, F.col("timestamp")).alias("payload_time"),
-    )
-
-
-def decode_payload(value: Column) -> Column:
-    """Column form of the decoding rules of ``decode_payload_columns``, as a struct.
-
-    Convenient for single expressions; on whole tables prefer
-    ``decode_payload_columns``, which parses each payload only once.
-    """
-    text = value.cast("string")
-    parsed = F.from_json(text, PAYLOAD_SCHEMA)
-    ok = is_json_object_text(text)
-    return F.struct(
-        F.when(ok, parsed["user_id"]).alias("user_id"),
-        F.when(ok, parsed["item_id"]).alias("item_id"),
-        F.when(ok, _rating_rule(parsed["rating"], text)).alias("rating"),
-        F.when(ok, parsed["timestamp"]).alias("payload_time"),
+        F.when(ok, event["user_id"]).alias("user_id"),
+        F.when(ok, event["item_id"]).alias("item_id"),
+        F.when(ok, _rating_rule(event["rating"], F.col("_text"))).alias("rating"),
+        F.when(ok, event["timestamp"]).alias("payload_time"),
     )

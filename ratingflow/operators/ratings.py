@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.hashing import unit_hash
@@ -12,11 +12,16 @@ RATING_COLUMNS = ["user_id", "item_id", "rating", "timestamp"]
 # Both hashes use the same seed; distinct purposes keep sample and split independent.
 DEFAULT_SEED = 42
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 
-def _integer(text, kind: str):
-    trimmed = F.trim(text)
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\n\v\f\r"))
+
+
+def _integer(text: Column, kind: str) -> Column:
+    trimmed = _trimmed(text)
     return F.when(trimmed.rlike(_INT_TEXT), trimmed.try_cast(kind))
 
 
@@ -31,12 +36,12 @@ def normalize_ratings(export: DataFrame) -> DataFrame:
     cols = {c.lower(): c for c in export.columns}
     user = F.col(cols.get("user_id") or cols["userid"]).cast("string")
     item = F.col(cols.get("movie_id") or cols.get("movieid") or cols["item_id"]).cast("string")
-    rating = F.trim(F.col(cols["rating"]).cast("string"))
+    rating = _trimmed(F.col(cols["rating"]).cast("string"))
     stamp = F.col(cols["timestamp"]).cast("string")
     return export.select(
         _integer(user, "int").alias("user_id"),
         _integer(item, "int").alias("item_id"),
-        rating.try_cast("float").alias("rating"),
+        F.when(rating.rlike(_NUMBER_TEXT), rating.try_cast("float")).alias("rating"),
         _integer(stamp, "bigint").alias("timestamp"),
     )
 

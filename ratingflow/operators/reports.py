@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratingflow.functions.numbers import round_half_even
+from ratingflow.functions.payload import one_object
 from ratingflow.operators.buckets import approx_distinct
 from ratingflow.schemas import ALERT_LINE_SCHEMA, ITEM_WINDOW_LINE_SCHEMA, USER_WINDOW_LINE_SCHEMA
 
@@ -22,14 +24,11 @@ ITEM_COLUMNS = ["file_name", "line_no", "window_start", "window_end", "item_id",
 USER_COLUMNS = ["file_name", "line_no", "window_start", "window_end", "user_id", "interactions_count", "avg_rating"]
 
 
-def is_json_object(line: Column) -> Column:
-    """True when ``line`` is one complete JSON object (white space around it allowed)."""
-    body = F.btrim(line, F.lit(" \t\n\r"))
-    return F.json_object_keys(line).isNotNull() & body.startswith("{") & body.endswith("}")
-
-
-def _parsed(lines: DataFrame, schema) -> DataFrame:
-    return lines.where(is_json_object(F.col("line"))).withColumn("j", F.from_json("line", schema))
+def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Lines that are one complete JSON object, white space around it allowed, read into ``j``."""
+    body = F.btrim("line", F.lit(" \t\n\r"))
+    whole = lines.where(body.startswith("{") & body.endswith("}")).withColumn("_all", one_object(F.col("line"), schema))
+    return whole.where(F.size("_all") == 1).withColumn("j", F.col("_all")[0])
 
 
 def parse_item_window_lines(lines: DataFrame) -> DataFrame:

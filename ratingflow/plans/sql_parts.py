@@ -1,7 +1,7 @@
 """Shared SQL fragments (DuckDB dialect) for the reference statements."""
 
 # Distinct topic records decoded into the four payload fields, following the
-# decoding rules of ``ratingflow.functions.decode_payload``.
+# decoding rules of ``ratingflow.functions.decode_payload_columns``.
 DECODED_RECORDS_CTE = """
 rec AS (
   SELECT DISTINCT ON (partition, "offset") partition, "offset", value, timezone('UTC', "timestamp") AS arrival

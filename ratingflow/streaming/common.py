@@ -10,12 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ratingflow.operators.interactions import valid_events
 
-# How far arrival times may run backwards across partitions before a stored
-# copy of a record is no longer recognised. Records arrive in offset order
-# within a partition, so copies arrive close together.
-COPY_HORIZON = "1 hour"
-
-
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Counting rows needs a read before every write; the count is only a metric.
@@ -25,13 +19,13 @@ _ROCKSDB_SETTINGS = {
 }
 
 
-def distinct_records(events: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+def distinct_records(events: DataFrame) -> DataFrame:
     """Drop stored copies of one topic record (same partition and offset) from a stream.
 
-    State is bounded by a watermark on the arrival time, ``horizon`` behind
-    the latest arrival. Only for jobs with no event-time state of their own.
+    A copy may arrive in any later batch, however late, so the state keeps the
+    partition and offset of every record and no watermark discards rows.
     """
-    return events.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return events.dropDuplicates(["partition", "offset"])
 
 
 def valid_event_stream(records: DataFrame, clock: str = "payload", merge_copies: bool = True) -> DataFrame:
