@@ -11,6 +11,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingflow.session import shared_dir
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 1024
 
@@ -50,7 +52,9 @@ def length_histogram(docs: DataFrame, ranks_path: str, text_column: str = "text"
     the limit. Between two listed lengths, each token of limit adds
     ``documents_above`` of the lower one. An empty table gives no rows.
     """
+    shared_dir(docs.sparkSession)
     lengths = count_tokens(docs, ranks_path, text_column).groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    lengths = lengths.checkpoint()
     lengths = lengths.withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     lengths = lengths.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     # suffix sums within blocks of lengths, then over the few block totals
