@@ -17,16 +17,22 @@ from ratingflow.plans.model import FACTORS_CTE, TOP5_TEMPLATE, item_factors, use
 from ratingflow.plans.buckets import MANIPULATION_ALERTS_SQL, TRENDING_ITEM_ALERTS_SQL, USER_SPIKE_ALERTS_SQL
 from ratingflow.plans.sql_parts import BUCKETED_CTE, VALID_INTERACTIONS_CTE
 from ratingflow.plans.windows import WINDOWED_CTE
-from ratingflow.schemas import INTERACTION_COLUMNS
+from ratingflow.schemas import INTERACTION_SCHEMA
 from ratingflow.session import run_dir
 from ratingflow.sources.outputs import read_output_lines
 from ratingflow.sources.records import stored_records_stream
 from ratingflow.streaming import totals_job
-from ratingflow.streaming.alert_job import ALERT_COLUMNS, start_alerts
-from ratingflow.streaming.common import run_to_end
+from ratingflow.streaming.alert_job import ALERT_COLUMNS, current_alerts, start_alerts
+from ratingflow.streaming.common import read_batches, run_to_end
 from ratingflow.streaming.ingest import start_ingest
 from ratingflow.streaming.recommendation_job import RecommendationOutputs, start_recommendations
-from ratingflow.streaming.window_job import WindowOutputs, start_window_analytics
+from ratingflow.streaming.window_job import (
+    ALL_OUTPUTS,
+    ITEM_UPDATES_SCHEMA,
+    USER_UPDATES_SCHEMA,
+    WindowOutputs,
+    start_window_analytics,
+)
 
 RECORDS_FILE = "interaction_records.parquet"
 AVAILABLE_NOW = {"availableNow": True}
@@ -41,11 +47,15 @@ def record_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stored_records_stream(spark, folder, RECORDS_FILE)
 
 
-def ingest_interactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the records into a typed interactions table and return the table."""
+def _ingest(spark: SparkSession, folder: str) -> str:
     root = run_dir(spark, "ingest")
     run_to_end([start_ingest(record_stream(spark, folder), f"{root}/interactions", f"{root}/_checkpoint", AVAILABLE_NOW, slots(spark))])
-    return spark.read.parquet(f"{root}/interactions").select(*INTERACTION_COLUMNS)
+    return f"{root}/interactions"
+
+
+def ingest_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into a typed interactions table and return the table."""
+    return spark.read.schema(INTERACTION_SCHEMA).parquet(_ingest(spark, folder))
 
 
 def _window_job(spark: SparkSession, folder: str, wanted: tuple[str, ...]) -> WindowOutputs:
@@ -70,38 +80,46 @@ def _closed_users(spark: SparkSession, outputs: WindowOutputs) -> DataFrame:
 
 
 def window_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole window job; return the closed item windows it wrote."""
-    return _closed_items(spark, _window_job(spark, folder, ("updates", "closed")))
+    """Run the whole window job; return the closed item windows it wrote.
+
+    The records are ingested first, so that they are decoded, and their copies
+    merged, once for all of the job's outputs.
+    """
+    events = spark.readStream.schema(INTERACTION_SCHEMA).parquet(_ingest(spark, folder))
+    outputs = WindowOutputs(run_dir(spark, "windows"))
+    run_to_end(start_window_analytics(events, outputs, AVAILABLE_NOW, outputs_wanted=ALL_OUTPUTS, partitions=slots(spark),
+                                      merge_copies=False, typed=True))
+    return _closed_items(spark, outputs)
 
 
 def closed_item_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Item windows written once the 10-second watermark passed their end."""
-    return _closed_items(spark, _window_job(spark, folder, ("closed",)))
+    return _closed_items(spark, _window_job(spark, folder, ("trending",)))
 
 
 def closed_user_windows(spark: SparkSession, folder: str) -> DataFrame:
     """User windows written once the 10-second watermark passed their end."""
-    return _closed_users(spark, _window_job(spark, folder, ("closed",)))
+    return _closed_users(spark, _window_job(spark, folder, ("user_activity",)))
 
 
-def _updates(spark: SparkSession, folder: str, which: str) -> DataFrame:
-    outputs = _window_job(spark, folder, ("updates",))
-    return spark.read.parquet(outputs.path(which))
+def _updates(spark: SparkSession, folder: str, query: str, which: str, schema: str) -> DataFrame:
+    outputs = _window_job(spark, folder, (query,))
+    return read_batches(spark, outputs.path(which), schema)
 
 
 def item_window_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Item-window rows emitted in update mode, with the ``batch_id`` that emitted them."""
-    return _updates(spark, folder, "item_updates")
+    return _updates(spark, folder, "item_updates", "item_updates", ITEM_UPDATES_SCHEMA)
 
 
 def high_rated_window_updates(spark: SparkSession, folder: str) -> DataFrame:
     """High-rated item-window rows emitted in update mode; never retracted."""
-    return _updates(spark, folder, "high_rated_updates")
+    return _updates(spark, folder, "item_updates", "high_rated_updates", ITEM_UPDATES_SCHEMA)
 
 
 def user_window_updates(spark: SparkSession, folder: str) -> DataFrame:
     """User-window rows emitted in update mode, with their ``batch_id``."""
-    return _updates(spark, folder, "user_updates")
+    return _updates(spark, folder, "user_updates", "user_updates", USER_UPDATES_SCHEMA)
 
 
 def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +128,7 @@ def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = start_alerts(record_stream(spark, folder), f"{root}/alert_log", f"{root}/alerts", f"{root}/_checkpoint", AVAILABLE_NOW,
                      partitions=slots(spark))
     run_to_end([q])
-    return spark.read.parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
+    return current_alerts(spark, f"{root}/alerts").select(*ALERT_COLUMNS)
 
 
 def recommendation_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,14 +142,15 @@ def recommendation_stream(spark: SparkSession, folder: str) -> DataFrame:
         run_to_end([q])
     finally:
         scorer.release()
-    return spark.read.parquet(outputs.recommendations).select("bucket_start", "user_id", "rank", "item_id", "score")
+    return outputs.current(spark, "recommendations").select("bucket_start", "user_id", "rank", "item_id", "score")
 
 
 def _totals(spark: SparkSession, folder: str, key: str) -> DataFrame:
     root = run_dir(spark, f"totals-{key}")
     run_to_end([totals_job.start_totals(record_stream(spark, folder), key, f"{root}/updates", f"{root}/_checkpoint", AVAILABLE_NOW,
                                          slots(spark))])
-    return totals_job.latest_values(spark, f"{root}/updates", [key])
+    schema = totals_job.USER_TOTALS if key == "user_id" else totals_job.ITEM_TOTALS
+    return totals_job.latest_values(spark, f"{root}/updates", [key], schema)
 
 
 def user_totals_whole_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +168,7 @@ def stream_manipulation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "stream-repeats")
     run_to_end([totals_job.start_stream_repeats(record_stream(spark, folder), f"{root}/updates", f"{root}/_checkpoint",
                                                  AVAILABLE_NOW, slots(spark))])
-    final = totals_job.latest_values(spark, f"{root}/updates", ["user_id", "item_id"])
+    final = totals_job.latest_values(spark, f"{root}/updates", ["user_id", "item_id"], totals_job.REPEATS)
     return totals_job.stream_manipulation_alerts(final)
 
 

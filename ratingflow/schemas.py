@@ -55,6 +55,10 @@ INTERACTION_COLUMNS = [
     "event_time",
     "arrival",
 ]
+INTERACTION_SCHEMA = (
+    "partition int, offset bigint, user_id int, item_id int, rating float, payload_time string, "
+    "event_time timestamp, arrival timestamp"
+)
 
 # Window bounds as written by Spark's JSON sink.
 _WINDOW = T.StructType([T.StructField("start", T.StringType()), T.StructField("end", T.StringType())])

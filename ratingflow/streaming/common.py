@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ratingflow.operators.buckets import BUCKET, with_bucket
 from ratingflow.operators.interactions import valid_events
+from ratingflow.sources.outputs import path_exists
 
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,15 +91,56 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet")
     df.write.mode("overwrite").format(fmt).save(batch_folder(folder, batch_id))
 
 
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all ``batch_id=N`` folders with their ``batch_id``; a job that had no input wrote none."""
+    schema = f"{schema}, batch_id int"
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+@dataclass(frozen=True)
+class BucketStore:
+    """The events that a job has seen, so that event-time buckets can be judged whole.
+
+    Triggers cut the stream anywhere, and late events reach buckets that were
+    judged before. Each batch therefore judges every bucket that it adds to
+    anew, from all of the bucket's events. Output of an earlier batch for such
+    a bucket is superseded, and ``current`` leaves it out.
+    """
+
+    root: str
+
+    def add(self, batch: DataFrame, batch_id: int, every: str) -> DataFrame:
+        """Store a batch; return all events so far of the buckets that it adds to."""
+        spark = batch.sparkSession
+        events = with_bucket(batch, every).withColumn("day", F.to_date(BUCKET))
+        span = events.groupBy("day").agg(F.min(BUCKET).alias("low"), F.max(BUCKET).alias("high")).collect()
+        events.write.mode("overwrite").partitionBy("day").parquet(batch_folder(f"{self.root}/events", batch_id))
+        touched = events.select(BUCKET).distinct()
+        write_batch(touched, f"{self.root}/buckets", batch_id)
+        low, high = min(row.low for row in span), max(row.high for row in span)
+        known = spark.read.parquet(f"{self.root}/events").where(
+            F.col("day").isin([row.day for row in span]) & F.col(BUCKET).between(low, high) & (F.col("batch_id") <= batch_id)
+        )
+        return known.join(touched, BUCKET, "left_semi").select(*batch.columns)
+
+    def buckets(self, spark: SparkSession) -> DataFrame:
+        """``bucket_start, batch_id``: each bucket with every batch that judged it."""
+        return read_batches(spark, f"{self.root}/buckets", f"{BUCKET} timestamp")
+
+    def current(self, output: DataFrame) -> DataFrame:
+        """The rows of a per-batch output that no later batch supersedes."""
+        last = self.buckets(output.sparkSession).groupBy(BUCKET).agg(F.max("batch_id").alias("batch_id"))
+        return output.join(last, [BUCKET, "batch_id"], "left_semi")
+
+
 def nonempty_batches(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch handler: skip empty batches and persist the batch while it runs."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
-            fn(batch, batch_id)
+            if not batch.isEmpty():
+                fn(batch, batch_id)
         finally:
             batch.unpersist()
 

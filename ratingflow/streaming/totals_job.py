@@ -9,7 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.functions.messages import manipulation_message
 from ratingflow.operators.buckets import with_trending_score
-from ratingflow.streaming.common import nonempty_batches, stream_settings, valid_event_stream, with_trigger, write_batch
+from ratingflow.streaming.common import nonempty_batches, read_batches, stream_settings, valid_event_stream, with_trigger, write_batch
+
+
+USER_TOTALS = "user_id int, interactions_count bigint, avg_rating double"
+ITEM_TOTALS = "item_id int, interaction_count bigint, avg_rating double, trending_score double"
+REPEATS = "user_id int, item_id int, rating_count bigint"
 
 
 def running_totals(events: DataFrame, key: str) -> DataFrame:
@@ -20,8 +25,11 @@ def running_totals(events: DataFrame, key: str) -> DataFrame:
 
 
 def running_repeats(events: DataFrame) -> DataFrame:
-    """Running count per user-item pair over the whole stream."""
-    return events.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("rating_count"))
+    """Running count per user-item pair that was rated more than once over the whole stream.
+
+    Counts only rise, so a pair that is left out has never been reported.
+    """
+    return events.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("rating_count")).where("rating_count > 1")
 
 
 def start_updates(frame: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
@@ -49,12 +57,12 @@ def start_stream_repeats(records: DataFrame, folder: str, checkpoint: str, trigg
     return start_updates(running_repeats(events), folder, checkpoint, trigger, partitions)
 
 
-def latest_values(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The last emitted row per key from an update-mode output folder.
+def latest_values(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """The last emitted row per key from an update-mode output folder; none if nothing was emitted.
 
     A hash aggregate keeps, per key, the row of the highest ``batch_id``.
     """
-    updates = spark.read.parquet(folder)
+    updates = read_batches(spark, folder, schema)
     cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
     best = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
     return best.select(*keys, "_v.*")
@@ -62,7 +70,7 @@ def latest_values(spark: SparkSession, folder: str, keys: list[str]) -> DataFram
 
 def stream_manipulation_alerts(final_repeats: DataFrame) -> DataFrame:
     """Alerts for pairs rated more than once over the whole stream."""
-    return final_repeats.where(F.col("rating_count") > 1).select(
+    return final_repeats.select(
         "user_id", "item_id", "rating_count",
         manipulation_message("user_id", "item_id", "rating_count").alias("message"),
     )

@@ -15,6 +15,18 @@ from ratingflow.operators.windows import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SL
 from ratingflow.streaming.common import nonempty_batches, stream_settings, with_trigger, write_batch
 
 
+UPDATES = ("item_updates", "user_updates")
+CLOSED = ("trending", "user_activity")
+ALL_OUTPUTS = UPDATES + CLOSED
+ITEM_UPDATES_SCHEMA = (
+    "window_start timestamp, window_end timestamp, item_id int, avg_rating double, interaction_count bigint, "
+    "trending_score double"
+)
+USER_UPDATES_SCHEMA = (
+    "window_start timestamp, window_end timestamp, user_id int, interactions_count bigint, avg_rating double"
+)
+
+
 @dataclass(frozen=True)
 class WindowOutputs:
     """Folders of the window job, all under one root."""
@@ -96,17 +108,17 @@ def _flat(df: DataFrame) -> DataFrame:
 
 def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger: dict | None = None,
                            threshold: float = 4.5, delay: str = WATERMARK_DELAY,
-                           outputs_wanted: tuple[str, ...] = ("updates", "closed"),
+                           outputs_wanted: tuple[str, ...] = ALL_OUTPUTS,
                            partitions: int | None = None, merge_copies: bool = True,
                            typed: bool = False) -> list[StreamingQuery]:
-    """Start the window job's queries and return them.
+    """Start the window job's queries, one for each of ``outputs_wanted``, and return them.
 
-    ``updates``: item windows and the high-rated ones (one ``foreachBatch``
-    serves both, so item windows are aggregated once for the two) and user
-    windows, in update mode, each trigger's changed rows written to
+    ``item_updates``: item windows and the high-rated ones (one ``foreachBatch``
+    serves both, so item windows are aggregated once for the two), and
+    ``user_updates``: user windows, in update mode, each trigger's changed rows written to
     ``batch_id=N`` folders. High-rated rows are never retracted: a window
     emitted above the threshold that later falls emits nothing more.
-    ``closed``: item and user windows appended as JSON lines once the
+    ``trending`` and ``user_activity``: item and user windows appended as JSON lines once the
     watermark passes their end, each with its own checkpoint.
     ``partitions`` sets the state partition count of newly started queries.
     With ``typed=True``, ``records`` is already a stream of typed events (for
@@ -120,23 +132,24 @@ def start_window_analytics(records: DataFrame, outputs: WindowOutputs, trigger:
     items = item_window_stream(windowed)
     users = user_window_stream(windowed)
     started = []
-    if "updates" in outputs_wanted:
-        def item_batch(batch: DataFrame, batch_id: int) -> None:
-            flat = _flat(batch)
-            write_batch(flat, outputs.item_updates, batch_id)
-            write_batch(high_rated_windows(flat, threshold), outputs.high_rated_updates, batch_id)
 
-        def user_batch(batch: DataFrame, batch_id: int) -> None:
-            write_batch(_flat(batch), outputs.user_updates, batch_id)
+    def item_batch(batch: DataFrame, batch_id: int) -> None:
+        flat = _flat(batch)
+        write_batch(flat, outputs.item_updates, batch_id)
+        write_batch(high_rated_windows(flat, threshold), outputs.high_rated_updates, batch_id)
+
+    def user_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_flat(batch), outputs.user_updates, batch_id)
 
-        for name, frame, fn in (("item_updates", items, item_batch), ("user_updates", users, user_batch)):
+    for name, frame, fn in (("item_updates", items, item_batch), ("user_updates", users, user_batch)):
+        if name in outputs_wanted:
             w = frame.writeStream.outputMode("update").foreachBatch(nonempty_batches(fn)).option(
                 "checkpointLocation", outputs.checkpoint(name)
             )
             with stream_settings(records.sparkSession, partitions):
                 started.append(with_trigger(w, trigger).start())
-    if "closed" in outputs_wanted:
-        for name, frame, path in (("trending", items, outputs.trending), ("user_activity", users, outputs.user_activity)):
+    for name, frame, path in (("trending", items, outputs.trending), ("user_activity", users, outputs.user_activity)):
+        if name in outputs_wanted:
             w = (
                 frame.writeStream.outputMode("append")
                 .format("json")

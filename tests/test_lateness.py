@@ -12,7 +12,7 @@ from ratingflow.operators.interactions import valid_interactions
 from ratingflow.operators.lateness import late_drop_counts, late_event_drops
 from ratingflow.sources.records import stored_records_stream
 from ratingflow.streaming.common import run_to_end
-from ratingflow.streaming.window_job import WindowOutputs, start_window_analytics
+from ratingflow.streaming.window_job import CLOSED, WindowOutputs, start_window_analytics
 from test_streaming import T0, stage
 
 BATCHES = [[(1, 1, 5), (5, 1, 5), (12, 2, 3)], [(15, 1, 1), (45, 2, 4)], [(50, 2, 4)],
@@ -25,7 +25,7 @@ def test_drops_match_the_stream(spark):
     stage(spark, src, BATCHES)
     out = WindowOutputs(os.path.join(root, "out"))
     stream = stored_records_stream(spark, src, "batch-*.parquet", maxFilesPerTrigger="1")
-    queries = start_window_analytics(stream, out, {"availableNow": True}, outputs_wanted=("closed",))
+    queries = start_window_analytics(stream, out, {"availableNow": True}, outputs_wanted=CLOSED)
     run_to_end(queries)
     reported = {}
     for p in queries[0].recentProgress:
