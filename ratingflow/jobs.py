@@ -91,6 +91,7 @@ def alerts(spark: SparkSession, args) -> None:
 
 def dashboard(spark: SparkSession, args) -> None:
     from ratingflow.operators import reports
+    from ratingflow.plans.reports import write_panels
     from ratingflow.sources.outputs import read_alert_log_lines, read_output_lines
 
     root = args.windows.rstrip("/")
@@ -98,8 +99,7 @@ def dashboard(spark: SparkSession, args) -> None:
         read_output_lines(spark, f"{root}/user_activity", "user_activity")
     )
     panels = reports.dashboard_panels(lines, read_alert_log_lines(spark, args.alerts))
-    for name, frame in panels.items():
-        frame.write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/{name}")
+    write_panels(panels, args.out.rstrip("/"))
 
 
 def main(argv: list[str] | None = None) -> None:

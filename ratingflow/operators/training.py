@@ -22,11 +22,15 @@ def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0
     """Fit non-negative ALS on explicit ``user_id, item_id, rating`` rows; returns an ``ALSModel``.
 
     The seed is always set, so a refit on the same rows is reproducible.
-    ALS checkpoints its factor lineage to the session's checkpoint folder.
+    ALS checkpoints its factor lineage to the session's checkpoint folder. Each
+    side is cut into one block for each task slot, at least ten.
     """
     from pyspark.ml.recommendation import ALS
 
+    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators import reports as ops
 from ratingflow.plans.sql_parts import round2
+from ratingflow.session import run_dir
 from ratingflow.sources.tables import read_table
 
 WINDOW_LINES = "window_output_lines"
@@ -248,8 +249,16 @@ def dashboard_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The refresh's overview figures over the last ten files of each output folder."""
-    return dashboard_panels(spark, folder)["overview"]
+    """Write all panels of one refresh to a new run folder; return the overview figures."""
+    root = run_dir(spark, "dashboard")
+    write_panels(dashboard_panels(spark, folder), root)
+    return spark.read.parquet(f"{root}/overview")
+
+
+def write_panels(panels: dict[str, DataFrame], root: str) -> None:
+    """Write each panel, at most twenty rows in display order, as one file in its own folder."""
+    for name, panel in panels.items():
+        panel.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
 DASHBOARD_REFRESH_SQL = "WITH " + _PARSED_CTE.replace(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingflow.operators import training as ops
 from ratingflow.plans import ratings
-from ratingflow.session import run_dir
+from ratingflow.session import run_dir, shared_dir
 
 
 def fit_als(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +18,10 @@ def fit_als(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_with_retune(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, score the test split, refit once with larger settings if RMSE exceeds 1.5."""
-    result = ops.fit_with_retune(ratings.train_rows(spark, folder), ratings.test_rows(spark, folder))
+    shared_dir(spark)
+    split = ratings.split_ratings(spark, folder).checkpoint()
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    result = ops.fit_with_retune(train, test)
     return ops.retune_summary(spark, result)
 
 
