@@ -32,7 +32,7 @@ def record_id(number: Column) -> Column:
             F.lit("<urn:uuid:"), part(1, 8), F.lit("-"), part(9, 4), F.lit("-8"), part(13, 3),
             F.lit("-8"), part(16, 1), F.lit("00-000000000000>"),
         )
-    )
+    )
 
 
 def record_number(name: Column) -> Column:
