@@ -181,7 +181,8 @@ def near_duplicates(
     outer = entered.groupBy("region").agg(
         F.min("node").alias("a"), F.max("node").alias("b"), F.min(other).alias("c"), F.max(other).alias("d")
     )
-    outer = outer.filter("a < b").select("region", F.xxhash64("a", "b", "c", "d").alias("merged"))
+    # written first, so that adaptive execution can split the entries of a large group of copies in the join
+    outer = outer.filter("a < b").select("region", F.xxhash64("a", "b", "c", "d").alias("merged")).checkpoint()
     members = (
         entered.join(outer, "region")
         .groupBy(F.col("merged").alias("region"), "node")
