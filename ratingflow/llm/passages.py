@@ -164,7 +164,9 @@ def remove_repeated_passages(
         .select("id", "version", "start", F.posexplode("hashes").alias("step", "hash"))
         .select("hash", "id", "version", (F.col("start") + F.col("step")).alias("place"))
     )
-    least = found.groupBy("hash").agg(F.min("id").alias("least"))
+    # written first, so that adaptive execution can split the rows of a very common window in the join
+    least = found.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    least = least.filter("least < most").select("hash", "least").checkpoint()
     removed = (
         found.join(least, "hash")
         .filter("least < id")
