@@ -207,7 +207,7 @@ def near_duplicates(
             .checkpoint()
         )
 
-    links, groups, turn = None, None, 0
+    groups, turn = None, 0
     while True:
         active = members.withColumn("component", F.col("node"))
         if groups is not None:
@@ -233,10 +233,11 @@ def near_duplicates(
         )
         # few pairs share enough of their rarest shingles; only those are compared in full
         likely = compared(pairs, False, f"common >= least(size(x) - n, size(y) - m) + ceil({percent} * (n + m) / {100 + percent})")
-        fresh = compared(likely, True, f"{100 + percent} * common >= {percent} * (n + m)")
-        if not fresh.isEmpty():
-            links = fresh if links is None else links.union(fresh)
-            groups = connected_components(links)
+        if not likely.isEmpty():
+            fresh = compared(likely, True, f"{100 + percent} * common >= {percent} * (n + m)")
+            # earlier groups enter as stars, so only what the new links join has to move
+            known = fresh if groups is None else fresh.union(groups.select("component", "node"))
+            groups = connected_components(known)
         members = active.select("region", "place", "node", "size").join(
             pivots.select("region", "node"), ["region", "node"], "left_anti"
         )
