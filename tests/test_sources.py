@@ -11,6 +11,7 @@ import tempfile
 from ratingflow.operators.ratings import drop_incomplete, filter_rating_range, normalize_ratings
 from ratingflow.operators.training import factor_table, fit_als
 from ratingflow.sources.factors import load_model, model_factors, save_model
+from ratingflow.sources.outputs import read_alert_log_lines
 from ratingflow.sources.ratings import read_ratings_csv, write_ratings
 from ratingflow.streaming.common import write_updates
 from ratingflow.streaming.totals_job import running_totals
@@ -73,3 +74,13 @@ def test_update_sink_keeps_changed_rows(spark):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.table("user_totals_updates").collect())
     assert got == [(1, 2, 3.0), (2, 1, 5.0)]
+
+
+def test_alert_log_lines_are_numbered_across_the_files_of_a_batch(spark, tmp_path):
+    for batch, name, lines in [(0, "b", "3\n4\n"), (0, "a", "1\n2\n"), (0, "c", "5\n"), (7, "a", "6\n7\n")]:
+        folder = tmp_path / f"batch_id={batch}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"{name}.txt").write_text(lines)
+    rows = read_alert_log_lines(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [r.line for r in rows] == list("1234567")
+    assert [r.line_no for r in rows] == [1, 2, 3, 4, 5, (7 << 32) + 1, (7 << 32) + 2]
