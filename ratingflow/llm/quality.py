@@ -77,7 +77,7 @@ def context_vectors(texts: DataFrame) -> np.ndarray:
                         for k in range(NONZERO):
                             at = own * WIDTH + places[other, k]
                             pairs += np.bincount(at, signs[other, k], minlength=len(pairs))
-        return pairs
+        return pairs.astype(np.int64)
 
     sums = sum_arrays(texts, count, TOKENS * WIDTH).reshape(TOKENS, WIDTH).astype(np.float32)
     sums -= sums.sum(0) * (np.abs(sums).sum(1, keepdims=True) / max(np.abs(sums).sum(), 1))

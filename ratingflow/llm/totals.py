@@ -33,6 +33,8 @@ def sum_arrays(frame: DataFrame, count: Callable[[Batches], np.ndarray], size: i
 
     def partition(batches: Batches) -> Batches:
         numbers = count(batches)
+        if numbers.dtype != np.int64:
+            raise TypeError(f"expected an array of int64, got {numbers.dtype}")
         parts = {at // PIECE: numbers[at : at + PIECE] for at in range(0, size, PIECE)}
         yield rows({piece: values for piece, values in parts.items() if values.any()})
 

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from ratingflow.llm.near_duplicates import near_duplicates
 from ratingflow.llm.nearest import highest_products
 from ratingflow.llm.passages import remove_repeated_passages
 from ratingflow.llm.pieces import PieceEncoder, encode_pieces
-from ratingflow.llm.quality import learn_quality, score_quality
+from ratingflow.llm.quality import REACH, TOKENS, WIDTH, _index_vectors, context_vectors, learn_quality, score_quality, tokens
+from ratingflow.llm.text import text_bytes
 from ratingflow.llm.token_counts import length_histogram, load_encoding
+from ratingflow.llm.totals import sum_arrays
 from ratingflow.llm.warc import read_warc, record_number, write_warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -175,6 +178,28 @@ def test_languages_and_quality_on_held_out_rows(spark, sf_dir):
     assert scored.agg(F.avg(((F.col("score") >= 0.3) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.93
 
 
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_context_vectors_are_plain_sums(spark, odd_rows, partitions):
+    rows = [(text,) for _, text in odd_rows] + [("often " * 40_000,)]
+    places, signs = _index_vectors()
+    sums = np.zeros((TOKENS, WIDTH))
+    for (text,) in rows:
+        found, _ = tokens(*text_bytes(pa.array([text], pa.string())))
+        for step in range(1, REACH + 1):
+            for own, other in ((found[:-step], found[step:]), (found[step:], found[:-step])):
+                np.add.at(sums, (own[:, None], places[other]), signs[other])
+    assert np.abs(sums).max() > 70_000
+    sums -= sums.sum(0) * (np.abs(sums).sum(1, keepdims=True) / np.abs(sums).sum())
+    expected = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
+    vectors = context_vectors(spark.createDataFrame(rows, "text string").repartition(partitions))
+    np.testing.assert_allclose(vectors, expected, atol=1e-4)
+
+
+def test_sums_refuse_fractions(spark):
+    with pytest.raises(Exception, match="expected an array of int64"):
+        sum_arrays(spark.range(1), lambda batches: np.full(3, 0.5), 3)
+
+
 def test_odd_rows_and_empty_tables(odd_docs, odd_rows, no_docs, spark):
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (None, 1)], "doc_id long, quality int")
     model = learn_languages(odd_docs)
