@@ -11,7 +11,7 @@ from ratingflow.llm.passages import remove_repeated_passages
 from ratingflow.llm.pieces import encode_pieces
 from ratingflow.llm.quality import learn_quality, score_quality
 from ratingflow.llm.queries import ACCEPTED, PIECE_MODEL, tokenizer_path
-from ratingflow.session import run_dir
+from ratingflow.session import run_dir, shared_dir
 from ratingflow.sources.tables import read_table
 
 
@@ -22,10 +22,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.filter(F.col("quality_score") >= ACCEPTED).select(*docs.columns)
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of equal rows; ``row_key``, a hash of all columns, then names each row."""
+    # hashes skip nulls, so the places of nulls are hashed too
+    key = F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns))
+    keyed = docs.withColumn("row_key", key)
+    repeated = keyed.groupBy("row_key").count().filter("count > 1").select("row_key").checkpoint()
+    if repeated.isEmpty():
+        return keyed
+    # only texts of repeated rows are shuffled
+    once = keyed.join(repeated, "row_key", "left_anti")
+    return once.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, where null comes last.
+
+    Rows are told apart by all their columns, so ids may be null or repeated.
+    """
+    shared_dir(spark)
+    rows = drop_repeated_rows(docs)
+    groups = near_duplicates(rows, "row_key").select("row_key", "component_id")
+    members = groups.join(rows.select("row_key", "doc_id"), "row_key").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key")
+    kept = members.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    copies = members.select("row_key").join(kept, "row_key", "left_anti")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
