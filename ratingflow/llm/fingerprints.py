@@ -4,7 +4,8 @@ A text is cut into phrases where deterministic coin tossing puts a local
 maximum: a decision that depends on a few neighbouring symbols only. Phrases
 get names by content and are parsed again, level by level. Equal substrings
 therefore share the names of all phrases well inside them, whatever stands
-before. A fingerprint samples the names of the upper levels.
+before. A fingerprint samples the names of lower and upper levels in separate
+bins, so texts of any two lengths are compared over the same levels.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from ratingflow.llm.text import BASE, mix, runs, text_bytes
 
 BINS = 128
-# Phrases of this level and above are sampled; a short text is sampled from the lowest level on.
+# Phrases below this level are sampled in the first LOW_BINS bins, all others in the rest.
 LEVEL = 3
-SHORT = 400
+LOW_BINS = 32
 STEPS = mix(np.arange(1, 65, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
 
@@ -64,15 +65,14 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     count = len(offsets) - 1
     least = np.full(count * BINS, np.iinfo(np.uint64).max, np.uint64)
     symbols, first, level = data, offsets, 0
-    short = np.diff(offsets) < SHORT
     while len(symbols):
         symbols, first = parse(symbols, first)
         level += 1
         sizes = np.diff(first)
         row = np.repeat(np.arange(count), sizes)
-        used = (short | (level >= LEVEL))[row]
-        at = row[used] * BINS + (symbols[used] & np.uint64(BINS - 1)).astype(np.int64)
-        np.minimum.at(least, at, symbols[used])
+        start, width = (0, LOW_BINS) if level < LEVEL else (LOW_BINS, BINS - LOW_BINS)
+        at = row * BINS + start + (symbols % np.uint64(width)).astype(np.int64)
+        np.minimum.at(least, at, symbols)
         # texts that are down to one phrase are done
         more = (sizes > 1)[row]
         symbols, first = symbols[more], np.append(0, np.cumsum(np.where(sizes > 1, sizes, 0)))

@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ratingflow.llm.fingerprints import compare_edits
+from ratingflow.llm.fingerprints import _of_texts, compare_edits, likeness
 from ratingflow.llm.language import identify_languages, learn_languages
 from ratingflow.llm.mixing import mix_sources
 from ratingflow.llm.near_duplicates import near_duplicates
@@ -139,6 +139,15 @@ def test_fingerprints_survive_edits(odd_docs, odd_rows):
     assert np.mean([row.near_edited for row in long]) > 0.3
 
 
+def test_fingerprints_compare_texts_of_any_length():
+    draw = random.Random(3)
+    for size in (100, 300, 390, 410, 1000, 5000):
+        texts = ["".join(draw.choice("abcdefgh ") for _ in range(size)) for _ in range(20)]
+        whole, shorter = _of_texts(texts), _of_texts([text[: size * 9 // 10] for text in texts])
+        assert likeness(whole, shorter).mean() > 0.6
+        assert likeness(whole, np.roll(whole, 1, 0)).mean() < 0.1
+
+
 def test_highest_products_match_brute_force(spark):
     draw = random.Random(3)
     vectors = [(i, [draw.choice((-0.5, 0.1, 0.25, 0.7)) for _ in range(6)]) for i in range(300)]
