@@ -8,9 +8,12 @@ region of its rarest shingle; two documents within the distance limit may
 differ there, so each is copied to the regions of so many further shingles as
 the limit allows them to differ in. Every link then has both ends in some region.
 
-Within its regions documents serve as pivots: members within the limit of the
-pivot join its component, members of one component need no comparison, and the
-rest is divided again by new pivots until no region holds two components.
+Within its regions documents serve as pivots: members within the limit of a
+pivot join its component, and members of one component need no comparison. Used
+pivots leave the region, and each turn takes more of them, until no region holds
+two components. A region of unlike documents is not divided further: all its
+pairs are formed, and sizes and places of shingles rule out most of them before
+sets are compared.
 """
 
 from __future__ import annotations
