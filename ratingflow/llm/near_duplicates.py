@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.components import connected_components
-from ratingflow.llm.text import find_words, mix, runs, text_bytes, windows
+from ratingflow.llm.text import find_words, mix, runs, shingle_sets, text_bytes, windows
 from ratingflow.llm.totals import key_filter, sum_arrays
 from ratingflow.session import shared_dir
 
@@ -35,19 +35,6 @@ PERCENT = 75
 COUNTER_BITS = 20
 
 
-def _shingles(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a shorter text is one shingle."""
-    data, offsets = text_bytes(batch["text"])
-    for a, b in runs(offsets):
-        words = find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lower=True)
-        hashes = windows(words.hashes, width)
-        for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-            if last - first >= width:
-                yield np.unique(hashes[first : last - width + 1])
-            else:
-                yield windows(words.hashes[first:last], last - first) if last > first else hashes[:0]
-
-
 def _rank(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
@@ -74,7 +61,7 @@ def _names(width: int):
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(shingles), _name(shingles)) for shingles in _shingles(batch, width)]
+            found = [(len(shingles), _name(shingles)) for shingles in shingle_sets(batch["text"], width)]
             size, name = (pa.array(column, pa.int64()) for column in zip(*found, strict=True))
             yield pa.record_batch([batch["id"], size, name], ["id", "size", "node"])
 
@@ -91,7 +78,7 @@ def _regions(batches: Iterator[pa.RecordBatch], counts: np.ndarray, width: int,
     """Per batch: the regions that documents enter, rare shingles first, with each one's place, set name and set size."""
     for batch in batches:
         parts = []
-        for shingles in _shingles(batch, width):
+        for shingles in shingle_sets(batch["text"], width):
             if len(shingles):
                 rare = _rare(shingles, counts, percent)
                 named = np.full((len(rare), 2), (_name(shingles), len(shingles)))
@@ -132,7 +119,7 @@ def _sets(wanted, common, width: int, percent: int, whole: bool):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value.has(mix(batch["id"].to_numpy().view(np.uint64)))))
-            found = list(_shingles(batch, width))
+            found = list(shingle_sets(batch["text"], width))
             shown = [x if whole or not len(x) else _rare(x, common.value, percent) for x in found]
             ends = np.cumsum([0, *map(len, shown)]).astype(np.int32)
             flat = pa.array(np.concatenate(shown).view(np.int64) if shown else np.zeros(0, np.int64))

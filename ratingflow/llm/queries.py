@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.llm.alignment import align_tokens
 from ratingflow.llm.fingerprints import compare_edits
 from ratingflow.llm.language import identify_languages, learn_languages
 from ratingflow.llm.mixing import mix_sources
@@ -19,6 +21,7 @@ from ratingflow.llm.nearest import highest_products
 from ratingflow.llm.passages import remove_repeated_passages
 from ratingflow.llm.pieces import encode_pieces
 from ratingflow.llm.quality import learn_quality, score_quality
+from ratingflow.llm.sketched_duplicates import sketched_duplicates
 from ratingflow.llm.token_counts import length_histogram
 from ratingflow.llm.warc import read_warc, record_number, write_warc
 from ratingflow.session import run_dir
@@ -26,6 +29,7 @@ from ratingflow.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RANKS = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL = "byte_bpe_50k.json"
 ACCEPTED = 0.3
 
 
@@ -125,3 +129,48 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.join(lengths, "payload_digest", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+@cache
+def _digits(count: int) -> np.ndarray:
+    """The decimal digits of the numbers below ``count`` and a comma, in lines filled up with zero bytes."""
+    spelled = np.array([f"{number}" for number in range(count)], "S")
+    return np.column_stack([spelled.view(np.uint8).reshape(count, -1), np.full(count, ord(","), np.uint8)])
+
+
+def _spell_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+    """Groups of ids as text: ``a1,a2|b1;a3|b2,b3``."""
+    group = np.arange(len(a_sizes))
+    a_before, b_before = (np.cumsum(sizes) - sizes for sizes in (a_sizes, b_sizes))
+    numbers = np.empty(len(a_ids) + len(b_ids), np.int64)
+    numbers[np.arange(len(a_ids)) + b_before[np.repeat(group, a_sizes)]] = a_ids
+    numbers[np.arange(len(b_ids)) + (a_before + a_sizes)[np.repeat(group, b_sizes)]] = b_ids
+    # one line of bytes per number: its digits, filled up with zero bytes, and the mark behind it
+    lines = _digits(1 << int(numbers.max()).bit_length())[numbers]
+    lines[a_before + b_before + a_sizes - 1, -1] = ord("|")
+    lines[a_before + b_before + a_sizes + b_sizes - 1, -1] = ord(";")
+    return lines[lines > 0][:-1].tobytes()
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies group together in every document, and how usual its links are."""
+    aligned = align_tokens(read_table(spark, folder, "documents"), tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECE_MODEL))
+    sides = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*([row.values.to_numpy() for row in batch[name]] for name in sides), strict=True)
+            found = [hashlib.sha256(_spell_groups(*row)).hexdigest() if len(row[0]) else "" for row in rows]
+            sums = [row.values.to_numpy().sum() for row in batch["counts"]]
+            best = [row.values.true_count for row in batch["best"]]
+            sizes = [batch[name].value_lengths().cast(pa.int64()) for name in ("a_ids", "b_ids", "a_sizes", "counts")]
+            totals = [pa.array(values, pa.int64()) for values in (best, sums)]
+            yield pa.record_batch([batch["doc_id"], *sizes, *totals, pa.array(found, pa.string())], names)
+
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return aligned.mapInArrow(digest, ", ".join(f"{name} long" for name in names[:-1]) + ", groups_sha256 string")
+
+
+def sketched_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of close copies, and whether it stands for that group."""
+    return sketched_duplicates(read_table(spark, folder, "documents"))

@@ -124,3 +124,33 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
             return mix(found[: len(hashes) - width + 1])
         block = block[:-size] + block[size:] * np.uint64(pow(BASE, size, 1 << 64))
         size *= 2
+
+
+def join_words(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each document, joined by one space."""
+    row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[keep]
+    start, stop = words.start[keep], words.end[keep].copy()
+    followed = np.append(row[1:] == row[:-1], False)[: len(row)]
+    data, change = data.copy(), np.zeros(len(data) + 1, np.int8)
+    # the byte behind a word that another one follows is white space, and becomes the joining space
+    data[stop[followed]] = 32
+    stop[followed] += 1
+    change[start] += 1
+    change[stop] -= 1
+    sizes = np.bincount(row, stop - start, minlength=len(words.first) - 1).astype(np.int64)
+    kept = data[np.cumsum(change[:-1], dtype=np.int8) > 0]
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's ``width``-word shingles, with A to Z folded; a shorter text is one shingle."""
+    data, offsets = text_bytes(texts)
+    for a, b in runs(offsets):
+        words = find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lower=True)
+        hashes = windows(words.hashes, width)
+        for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+            if last - first >= width:
+                yield np.unique(hashes[first : last - width + 1])
+            else:
+                yield windows(words.hashes[first:last], last - first) if last > first else hashes[:0]

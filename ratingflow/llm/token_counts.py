@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import pyarrow as pa
 import tiktoken
@@ -17,12 +18,38 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK = 1024
 
 
+# The split pattern gives up on white space of about a million characters.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+class TokenEncoder:
+    """Encodes texts of any length with the ranks of a byte-level vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
+        self.ranks = ranks
+        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """The same vocabulary, where a whole text is one stretch to merge."""
+        return tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """The ids of a text; strings of special tokens are ordinary text."""
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) > 100_000 else ():
+            # white space is one stretch up to its last character, which goes with what follows
+            end = space.end() - (space.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : space.start()]) + self.unsplit.encode_ordinary(text[space.start() : end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:]) if at else self.encoding.encode_ordinary(text)
+
+
 @cache
-def load_encoding(ranks_path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
+def load_encoding(ranks_path: str) -> TokenEncoder:
     """Read a rank file: lines of a base64 token and its rank."""
     with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return TokenEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
 def count_tokens(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
