@@ -39,7 +39,10 @@ from ratingflow.session import run_dir
 # Between two characters other than white space, a space always starts a token.
 BORDER = re.compile(r"(?<=\S) (?=\S)")
 JOINED = 64
-CACHED_CHARS = 4_000_000
+# Texts are taken in runs of about this many bytes, which bounds memory together with the remembered words.
+RUN_BYTES = 1 << 20
+CACHED_CHARS = 2_000_000
+ROW_GROUP_BYTES = 16 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -220,21 +223,21 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_column: str = "do
         aligner = load_aligner(a_path, b_path)
         for batch in batches:
             _, offsets = text_bytes(batch["text"])
-            for a, b in runs(offsets):
+            for a, b in runs(offsets, RUN_BYTES):
                 lists = aligner.align(pc.fill_null(batch["text"].slice(a, b - a), "").to_pylist())
                 yield pa.record_batch([batch["id"].slice(a, b - a), *lists], names)
 
     path = f"{run_dir(docs.sparkSession, 'alignment')}/tokens"
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(align, kinds).write.parquet(path)
+    texts.mapInArrow(align, kinds).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     aligned = docs.sparkSession.read.parquet(path)
     pairs, width = linkable(a_path, b_path), len(load_pieces(b_path).spelled)
+    known = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own = linkable(a_path, b_path)
-        total = np.zeros(len(own), np.int64)
+        total = np.zeros(len(known.value), np.int64)
         for batch in batches:
-            total += np.bincount(_links(batch, own, width)[0], minlength=len(total))
+            total += np.bincount(_links(batch, known.value, width)[0], minlength=len(total))
         return total
 
     counts = sum_arrays(aligned.drop(id_column), count, len(pairs))
@@ -243,9 +246,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_column: str = "do
     found = docs.sparkSession.sparkContext.broadcast((counts, counts == highest[pairs % width]))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = linkable(a_path, b_path)
         for batch in batches:
-            links, sizes = _links(batch, own, width)
+            links, sizes = _links(batch, known.value, width)
             bounds = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
             judged = [pa.ListArray.from_arrays(bounds, pa.array(values[links])) for values in found.value]
             yield pa.record_batch([*batch.columns, *judged], [*names, "counts", "best"])
