@@ -30,11 +30,10 @@ def is_json_object_text(text: Column) -> Column:
 
 
 def _rating_rule(rating: Column, text: Column) -> Column:
-    # Quoted text reads as a number only if it is "NaN". A bare Infinity makes the
-    # payload unreadable once such tokens are not allowed; a quoted one does not.
+    # Quoted text reads as a number only if it is "NaN"; the parser also takes a quoted "Infinity".
+    quoted = text.rlike(r'(?i)(?<!\\)"rating"\s*:\s*"[+-]?inf(inity)?"')
     endless = F.abs(rating) == F.lit(float("inf"))
-    quoted = one_object(text, PAYLOAD_SCHEMA, allowNonNumericNumbers="false").isNotNull()
-    return F.when(endless & quoted, F.lit(None).cast("float")).otherwise(rating)
+    return F.when(~(endless & quoted), rating.cast("float"))
 
 
 def decode_payload_columns(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -63,6 +62,6 @@ def decode_payload_columns(df: DataFrame, value: str = "value", keep: list[str]
         *keep,
         F.when(ok, event["user_id"]).alias("user_id"),
         F.when(ok, event["item_id"]).alias("item_id"),
-        F.when(ok, _rating_rule(event["rating"], F.col("_text"))).alias("rating"),
+        F.when(ok & event["rating"].isNotNull(), _rating_rule(event["rating"], F.col("_text"))).alias("rating"),
         F.when(ok, event["timestamp"]).alias("payload_time"),
     )

@@ -79,6 +79,29 @@ def evaluate_rmse(predictions: DataFrame, label: str = "rating", prediction: str
     )
 
 
+def hourly_error(events: DataFrame, user_factors: DataFrame, item_factors: DataFrame, max_rmse: float = 1.5,
+                 max_broadcast_rows: int = MAX_BROADCAST_ITEMS) -> DataFrame:
+    """How well a model predicts live ratings, per UTC hour of ``event_time``.
+
+    Returns ``hour_start``, ``events``, ``scored_events`` (those whose user and
+    item both have factors), ``rmse`` over the scored ones (null without any)
+    and ``needs_retraining``, true if the error is above ``max_rmse``. Factor
+    tables are broadcast within ``max_broadcast_rows``, as in ``predict_ratings``.
+    """
+    items = item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
+    users = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
+    joined = events.select("event_time", "user_id", "item_id", "rating")
+    for side, key in ((items, "item_id"), (users, "user_id")):
+        joined = joined.join(bounded_broadcast(side, max_broadcast_rows), key, "left")
+    error = F.col("rating").cast("double") - dot(F.col("_uf"), F.col("_if")).cast("double")
+    known = F.col("_uf").isNotNull() & F.col("_if").isNotNull()
+    hours = joined.select(F.date_trunc("hour", "event_time").alias("hour_start"), F.when(known, error * error).alias("squared"))
+    found = hours.groupBy("hour_start").agg(
+        F.count("*").alias("events"), F.count("squared").alias("scored_events"), F.sqrt(F.avg("squared")).alias("rmse")
+    )
+    return found.withColumn("needs_retraining", F.coalesce(F.col("rmse") > max_rmse, F.lit(False)))
+
+
 def _top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the k best columns by score descending, then lower id (``ids`` ascending)."""
     n, m = scores.shape

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import prepared_ratings, split_counts
 from ratingflow.operators.recommend import evaluate_rmse, predict_ratings, recommend_for_users, sample_users
-from ratingflow.sources.factors import model_factors, save_model
+from ratingflow.sources.factors import current_model, model_factors, publish_model, save_model
 
 BASE_SETTINGS = {"rank": 10, "max_iter": 10, "reg": 0.1}
 RETUNE_SETTINGS = {"rank": 20, "max_iter": 15, "reg": 0.05}
@@ -113,3 +113,18 @@ def train_recommender(export: DataFrame, model_path: str, preview_path: str, fra
         "valid_rows bigint, train_rows bigint, test_rows bigint, first_rmse double, retuned boolean, "
         "final_rank int, final_rmse double",
     )
+
+
+def retrain(history: DataFrame, live: DataFrame, models: str, k: int = 5) -> DataFrame:
+    """Train on all past and live ratings, publish the model, and recommend to every live user.
+
+    Both inputs hold ``user_id, item_id, rating``; repeated ratings all count.
+    The new version under ``models`` replaces the earlier one for readers once it
+    is whole. Returns the top ``k`` items of each user of ``live``, users
+    without history included, scored with the published model.
+    """
+    columns = ["user_id", "item_id", "rating"]
+    ratings = history.select(*columns).unionByName(live.select(*columns))
+    publish_model(fit_als(ratings, **BASE_SETTINGS), models)
+    users, items = model_factors(current_model(history.sparkSession, models))
+    return recommend_for_users(live, users, items, k)

@@ -26,6 +26,7 @@ from ratingflow.streaming.alert_job import ALERT_COLUMNS, current_alerts, start_
 from ratingflow.streaming.common import read_batches, run_to_end
 from ratingflow.streaming.ingest import start_ingest
 from ratingflow.streaming.recommendation_job import RecommendationOutputs, start_recommendations
+from ratingflow.streaming.replay import closed_windows, replay_minutes, stage_minutes, start_closed_windows
 from ratingflow.streaming.window_job import (
     ALL_OUTPUTS,
     ITEM_UPDATES_SCHEMA,
@@ -102,6 +103,19 @@ def closed_user_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _closed_users(spark, _window_job(spark, folder, ("user_activity",)))
 
 
+def closed_windows_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Item and user windows that close while the records are replayed one arrival minute per trigger.
+
+    Late events miss the windows that the 10-second watermark has closed.
+    Triggers are many and small, so one state partition serves them best.
+    """
+    root = run_dir(spark, "replay")
+    stage_minutes(spark.read.parquet(f"{folder}/{RECORDS_FILE}"), f"{root}/minutes")
+    events = replay_minutes(spark, f"{root}/minutes")
+    run_to_end([start_closed_windows(events, f"{root}/closed", f"{root}/_checkpoint", AVAILABLE_NOW, partitions=1)])
+    return closed_windows(spark, f"{root}/closed")
+
+
 def _updates(spark: SparkSession, folder: str, query: str, which: str, schema: str) -> DataFrame:
     outputs = _window_job(spark, folder, (query,))
     return read_batches(spark, outputs.path(which), schema)

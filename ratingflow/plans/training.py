@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators import training as ops
-from ratingflow.plans import ratings
+from ratingflow.plans import interactions, ratings
 from ratingflow.session import run_dir, shared_dir
 
 
@@ -29,3 +29,9 @@ def train_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """The training job end to end; the model and preview go to a fresh run folder."""
     root = run_dir(spark, "training")
     return ops.train_recommender(ratings.export(spark, folder), f"{root}/model", f"{root}/preview")
+
+
+def retrain_with_live_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the model up to date with the live ratings and recommend to every live user."""
+    history, live = ratings.clean_ratings(spark, folder), interactions.valid_interactions_in_range(spark, folder)
+    return ops.retrain(history, live, run_dir(spark, "models"))

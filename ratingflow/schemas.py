@@ -7,7 +7,7 @@ PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.IntegerType()),
         T.StructField("item_id", T.IntegerType()),
-        T.StructField("rating", T.FloatType()),
+        T.StructField("rating", T.DoubleType()),
         T.StructField("timestamp", T.StringType()),
     ]
 )

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from sql_rows import assert_same_rows, duck_for
 from ratingflow.plans import buckets, interactions, model, ratings, reports, streams, windows
 
 BATCH_QUERIES = [
@@ -32,6 +32,7 @@ BATCH_QUERIES = [
     (windows, "user_windows"),
     (windows, "high_rated_windows"),
     (model, "predict_ratings"),
+    (model, "live_model_error"),
     (model, "evaluate_rmse"),
     (model, "recommend_all_users"),
     (model, "sample_users"),

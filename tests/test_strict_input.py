@@ -25,6 +25,8 @@ GOOD = '{"user_id": 1, "item_id": 2, "rating": 3.5, "timestamp": "2024-03-04 18:
         (f"[{GOOD}]", (None,) * 4),
         (GOOD.replace("3.5", "Infinity").replace("}", ', "more": {"rating": "x"}}'), (1, 2, float("inf"), "2024-03-04 18:00:00")),
         (GOOD.replace("3.5", '"Infinity"'), (1, 2, None, "2024-03-04 18:00:00")),
+        (GOOD.replace("3.5", '"Infinity"').replace("}", ', "more": NaN}'), (1, 2, None, "2024-03-04 18:00:00")),
+        (GOOD.replace("3.5", "1e39"), (1, 2, float("inf"), "2024-03-04 18:00:00")),
         (GOOD.replace("1,", '"1",'), (None, 2, 3.5, "2024-03-04 18:00:00")),
     ],
 )

@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.operators.ratings import split_ratings
-from ratingflow.operators.training import factor_table, fit_als, fit_with_retune, model_rmse
+from ratingflow.operators.recommend import hourly_error
+from ratingflow.operators.training import factor_table, fit_als, fit_with_retune, model_rmse, retrain
+from ratingflow.sources import factors
+from ratingflow.sources.factors import current_model
 
 
 def planted(spark, users=60, items=40, rank=2, seed=11):
@@ -65,3 +69,36 @@ def test_unknown_users_and_items_are_not_scored(spark):
     unseen = spark.createDataFrame([(999, 1, 3.0, 0), (1, 999, 3.0, 0)], "user_id int, item_id int, rating float, timestamp bigint")
     row = model_rmse(model, unseen).first()
     assert row.scored_rows == 0 and row.rmse is None
+
+
+def test_retraining_serves_new_users_and_publishes_whole_models(spark, tmp_path, monkeypatch):
+    history = planted(spark)
+    # made-up live ratings of two users, one of them without history
+    live = spark.createDataFrame([(1, 2, 5.0), (900, 3, 4.0), (900, 4, 1.0), (900, 3, 4.0)], "user_id int, item_id int, rating float")
+    root = f"{tmp_path}/models"
+    rows = retrain(history, live, root).collect()
+    assert sorted((row.user_id, row.rank) for row in rows) == [(user, rank) for user in (1, 900) for rank in range(1, 6)]
+    assert all(row.score >= 0 and math.isfinite(row.score) for row in rows)
+    first = sorted(map(str, current_model(spark, root).userFactors.collect()))
+
+    def stops_midway(model, path):
+        model.userFactors.write.parquet(f"{path}/userFactors")
+        raise OSError("disk full")
+
+    other = fit_als(live, rank=2, max_iter=1)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(factors, "save_model", stops_midway)
+        factors.publish_model(other, root)
+    assert sorted(map(str, current_model(spark, root).userFactors.collect())) == first
+    factors.publish_model(other, root)
+    assert current_model(spark, root).rank == 2
+
+
+def test_hourly_error_counts_unscored_events(spark):
+    factors_of = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    users, items = factors_of([(1, [1.0, 2.0])]), factors_of([(5, [1.0, 1.0]), (6, [0.0, 0.5])])
+    rows = [("2024-03-04 18:00:00", 1, 5, 5.0), ("2024-03-04 18:59:59", 1, 6, 1.0), ("2024-03-04 18:10:00", 2, 5, 1.0), ("2024-03-04 20:00:00", 1, 7, 3.0)]
+    events = spark.createDataFrame(rows, "time string, user_id int, item_id int, rating float").withColumn("event_time", F.to_timestamp("time"))
+    found = [tuple(row)[1:] for row in hourly_error(events, users, items).orderBy("hour_start").collect()]
+    assert found == [(3, 2, math.sqrt(2.0), False), (1, 0, None, False)]
+    assert hourly_error(events, users, items, max_rmse=1.4).where("needs_retraining").count() == 1
