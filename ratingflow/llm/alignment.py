@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -43,6 +43,7 @@ JOINED = 64
 RUN_BYTES = 1 << 20
 CACHED_CHARS = 2_000_000
 ROW_GROUP_BYTES = 16 << 20
+ROWS = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -197,13 +198,34 @@ def load_aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(load_byte_level(a_path), load_pieces(b_path))
 
 
-def _links(batch: pa.RecordBatch, pairs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each link of a batch, the place of its pair among all linkable pairs; and the number of links of each row."""
-    a, b = (batch[f"{side}_ids"].flatten().to_numpy()[np.cumsum(batch[f"{side}_sizes"].flatten().to_numpy()) - 1] for side in "ab")
-    return np.searchsorted(pairs, a.astype(np.int64) * width + b), batch["a_sizes"].value_lengths().to_numpy()
+Lists = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _links(lists: list[pa.Array], pairs: np.ndarray, width: int) -> pa.ListArray:
+    """For each link of each text, the place of its two ids among all linkable pairs."""
+    ids, sizes = lists[:2], lists[2:]
+    a, b = (own.values.to_numpy()[np.cumsum(size.values.to_numpy()) - 1] for own, size in zip(ids, sizes, strict=True))
+    places = np.searchsorted(pairs, a.astype(np.int64) * width + b).astype(np.int32)
+    return pa.ListArray.from_arrays(sizes[0].offsets, pa.array(places))
+
+
+def _summaries(lists: list[pa.Array], summary: Callable[[Lists], str]) -> list[pa.Array]:
+    """How many tokens both sides have for each text, and the caller's summary of its lists."""
+    offsets = [own.offsets.to_numpy() for own in lists]
+    values = [own.values.to_numpy() for own in lists]
+    rows = range(len(lists[0]))
+    found = [summary(tuple(own[at[i] : at[i + 1]] for own, at in zip(values, offsets, strict=True))) for i in rows]
+    return [*(own.value_lengths().cast(pa.int64()) for own in lists[:2]), pa.array(found, pa.string())]
+
+
+def align_tokens(
+    docs: DataFrame,
+    a_path: str,
+    b_path: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    summary: Callable[[Lists], str] | None = None,
+) -> DataFrame:
     """Align the tokens of a byte-level BPE vocabulary (a) with those of a SentencePiece model (b).
 
     Both encode each whole text behind one space. Returns one row per input
@@ -211,13 +233,21 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_column: str = "do
     number of tokens on each side of every group; and for the link that ends
     each group ``counts``, how many links of all texts join the same two ids,
     and ``best``, whether no other id is linked with the same b id more often.
+    With ``summary``, a function of a text's four lists, the lists are not
+    kept, and the row has ``n_a``, ``n_b`` and ``summary`` in their place.
+
     A text that is null or empty, or that a side changes (as models that
     normalise do), has no tokens: all lists are empty. Ids may be null or
     repeated. Other columns are ignored. Both files must lie at their paths on
     every machine. The aligned tokens are written once to the shared folder.
     """
-    names = [id_column, "a_ids", "b_ids", "a_sizes", "b_sizes"]
-    kinds = f"`{id_column}` long, " + ", ".join(f"{name} array<int>" for name in names[1:])
+    spark = docs.sparkSession
+    columns = ["a_ids", "b_ids", "a_sizes", "b_sizes"] if summary is None else ["n_a", "n_b", "summary"]
+    types = ["array<int>"] * 4 if summary is None else ["long", "long", "string"]
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in zip([id_column, *columns], ["long", *types], strict=True))
+    pairs, width = linkable(a_path, b_path), len(load_pieces(b_path).spelled)
+    size = len(pairs)
+    known = spark.sparkContext.broadcast(pairs)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(a_path, b_path)
@@ -225,31 +255,35 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_column: str = "do
             _, offsets = text_bytes(batch["text"])
             for a, b in runs(offsets, RUN_BYTES):
                 lists = aligner.align(pc.fill_null(batch["text"].slice(a, b - a), "").to_pylist())
-                yield pa.record_batch([batch["id"].slice(a, b - a), *lists], names)
+                shown = lists if summary is None else _summaries(lists, summary)
+                links = _links(lists, known.value, width)
+                yield pa.record_batch([batch["id"].slice(a, b - a), *shown, links], [id_column, *columns, "links"])
 
-    path = f"{run_dir(docs.sparkSession, 'alignment')}/tokens"
+    path = f"{run_dir(spark, 'alignment')}/tokens"
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(align, kinds).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-    aligned = docs.sparkSession.read.parquet(path)
-    pairs, width = linkable(a_path, b_path), len(load_pieces(b_path).spelled)
-    known = docs.sparkSession.sparkContext.broadcast(pairs)
+    aligned = texts.mapInArrow(align, f"{kinds}, links array<int>")
+    aligned.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    aligned = spark.read.parquet(path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(len(known.value), np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(_links(batch, known.value, width)[0], minlength=len(total))
+            for a in range(0, len(batch), ROWS):
+                total += np.bincount(batch["links"].slice(a, ROWS).flatten().to_numpy(), minlength=len(total))
         return total
 
-    counts = sum_arrays(aligned.drop(id_column), count, len(pairs))
+    counts = sum_arrays(aligned.select("links"), count, size)
     highest = np.zeros(width, np.int64)
     np.maximum.at(highest, pairs % width, counts)
-    found = docs.sparkSession.sparkContext.broadcast((counts, counts == highest[pairs % width]))
+    found = spark.sparkContext.broadcast((counts, counts == highest[pairs % width]))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, sizes = _links(batch, known.value, width)
-            bounds = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
-            judged = [pa.ListArray.from_arrays(bounds, pa.array(values[links])) for values in found.value]
-            yield pa.record_batch([*batch.columns, *judged], [*names, "counts", "best"])
+            for a in range(0, len(batch), ROWS):
+                part = batch.slice(a, ROWS)
+                links = part["links"].flatten().to_numpy()
+                bounds = pa.array(np.append(0, np.cumsum(part["links"].value_lengths().to_numpy())).astype(np.int32))
+                judged = [pa.ListArray.from_arrays(bounds, pa.array(values[links])) for values in found.value]
+                yield pa.record_batch([*part.columns[:-1], *judged], [id_column, *columns, "counts", "best"])
 
     return aligned.mapInArrow(judge, f"{kinds}, counts array<long>, best array<boolean>")

@@ -138,8 +138,11 @@ def _digits(count: int) -> np.ndarray:
     return np.column_stack([spelled.view(np.uint8).reshape(count, -1), np.full(count, ord(","), np.uint8)])
 
 
-def _spell_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
-    """Groups of ids as text: ``a1,a2|b1;a3|b2,b3``."""
+def _groups_digest(lists: tuple[np.ndarray, ...]) -> str:
+    """Digest of a text's groups of ids, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    a_ids, b_ids, a_sizes, b_sizes = lists
+    if not len(a_ids):
+        return ""
     group = np.arange(len(a_sizes))
     a_before, b_before = (np.cumsum(sizes) - sizes for sizes in (a_sizes, b_sizes))
     numbers = np.empty(len(a_ids) + len(b_ids), np.int64)
@@ -149,26 +152,25 @@ def _spell_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_s
     lines = _digits(1 << int(numbers.max()).bit_length())[numbers]
     lines[a_before + b_before + a_sizes - 1, -1] = ord("|")
     lines[a_before + b_before + a_sizes + b_sizes - 1, -1] = ord(";")
-    return lines[lines > 0][:-1].tobytes()
+    return hashlib.sha256(lines[lines > 0][:-1].tobytes()).hexdigest()
 
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies group together in every document, and how usual its links are."""
-    aligned = align_tokens(read_table(spark, folder, "documents"), tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECE_MODEL))
-    sides = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*([row.values.to_numpy() for row in batch[name]] for name in sides), strict=True)
-            found = [hashlib.sha256(_spell_groups(*row)).hexdigest() if len(row[0]) else "" for row in rows]
-            sums = [row.values.to_numpy().sum() for row in batch["counts"]]
-            best = [row.values.true_count for row in batch["best"]]
-            sizes = [batch[name].value_lengths().cast(pa.int64()) for name in ("a_ids", "b_ids", "a_sizes", "counts")]
-            totals = [pa.array(values, pa.int64()) for values in (best, sums)]
-            yield pa.record_batch([batch["doc_id"], *sizes, *totals, pa.array(found, pa.string())], names)
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    return aligned.mapInArrow(digest, ", ".join(f"{name} long" for name in names[:-1]) + ", groups_sha256 string")
+    docs = read_table(spark, folder, "documents")
+    aligned = align_tokens(docs, tokenizer_path(BYTE_LEVEL), tokenizer_path(PIECE_MODEL), summary=_groups_digest)
+    # each group ends with one link
+    links = F.size("counts").cast("long")
+    return aligned.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        links.alias("n_groups"),
+        links.alias("n_links"),
+        F.expr("aggregate(best, 0L, (n, x) -> if(x, n + 1, n))").alias("n_best"),
+        F.expr("aggregate(counts, 0L, (n, x) -> n + x)").alias("count_sum"),
+        F.col("summary").alias("groups_sha256"),
+    )
 
 
 def sketched_groups(spark: SparkSession, folder: str) -> DataFrame:
