@@ -28,7 +28,16 @@ def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
     """Lines that are one complete JSON object, white space around it allowed, read into ``j``."""
     body = F.btrim("line", F.lit(" \t\n\r"))
     whole = lines.where(body.startswith("{") & body.endswith("}")).withColumn("_all", one_object(F.col("line"), schema))
-    return whole.where(F.size("_all") == 1).withColumn("j", F.col("_all")[0])
+    return whole.where(F.size("_all") == 1).withColumn("j", F.col("_all")[0]).withColumn("v", F.try_parse_json("line"))
+
+
+def _text(path: str) -> Column:
+    """The text field at ``path`` of a parsed line; null if the line holds another type there.
+
+    Reading into a text column alone would turn numbers and objects into text.
+    """
+    kind = F.schema_of_variant(F.try_variant_get("v", f"$.{path}", "variant"))
+    return F.when(F.col("v").isNull() | (kind == "STRING"), F.col(f"j.{path}"))
 
 
 def parse_item_window_lines(lines: DataFrame) -> DataFrame:
@@ -43,8 +52,8 @@ def parse_item_window_lines(lines: DataFrame) -> DataFrame:
     return p.select(
         "file_name",
         "line_no",
-        F.col("j.window.start").try_cast("timestamp").alias("window_start"),
-        F.col("j.window.end").try_cast("timestamp").alias("window_end"),
+        _text("window.start").try_cast("timestamp").alias("window_start"),
+        _text("window.end").try_cast("timestamp").alias("window_end"),
         F.col("j.item_id").alias("item_id"),
         F.col("j.avg_rating").alias("avg_rating"),
         F.col("j.interaction_count").alias("interaction_count"),
@@ -59,8 +68,8 @@ def parse_user_window_lines(lines: DataFrame) -> DataFrame:
     return p.select(
         "file_name",
         "line_no",
-        F.col("j.window.start").try_cast("timestamp").alias("window_start"),
-        F.col("j.window.end").try_cast("timestamp").alias("window_end"),
+        _text("window.start").try_cast("timestamp").alias("window_start"),
+        _text("window.end").try_cast("timestamp").alias("window_end"),
         F.col("j.user_id").alias("user_id"),
         F.col("j.interactions_count").alias("interactions_count"),
         F.col("j.avg_rating").alias("avg_rating"),
@@ -75,9 +84,9 @@ def parse_alert_lines(lines: DataFrame) -> DataFrame:
     p = _parsed(lines, ALERT_LINE_SCHEMA)
     return p.select(
         "line_no",
-        F.col("j.timestamp").alias("alert_time"),
-        F.col("j.alert_type").alias("alert_type"),
-        F.col("j.message").alias("message"),
+        _text("timestamp").alias("alert_time"),
+        _text("alert_type").alias("alert_type"),
+        _text("message").alias("message"),
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from ratingflow.functions.payload import decode_payload_columns
 from ratingflow.functions.times import parse_event_time
 from ratingflow.operators.ratings import normalize_ratings
-from ratingflow.operators.reports import parse_alert_lines
+from ratingflow.operators.reports import parse_alert_lines, parse_user_window_lines
 from ratingflow.streaming.ingest import start_ingest
 
 GOOD = '{"user_id": 1, "item_id": 2, "rating": 3.5, "timestamp": "2024-03-04 18:00:00"}'
@@ -67,3 +67,14 @@ def test_ingest_keeps_late_records_and_merges_late_copies(spark, tmp_path):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
         start_ingest(stream, table, str(tmp_path / "state"), {"availableNow": True}, partitions=2).awaitTermination()
     assert sorted(row.offset for row in spark.read.parquet(table).collect()) == [0, 1, 2, 3]
+
+
+def test_fields_of_another_type_are_null(spark):
+    # log lines made up for this test
+    log = ['{"timestamp": "t", "alert_type": "A", "message": 17}', '{"timestamp": true, "alert_type": {"a": "b"}, "message": "17"}']
+    rows = parse_alert_lines(spark.createDataFrame(list(enumerate(log)), "line_no long, line string")).orderBy("line_no").collect()
+    assert [tuple(row)[1:] for row in rows] == [("t", "A", None), (None, None, "17")]
+    line = '{"window": {"start": 2024, "end": "2024-03-04T18:00:30.000Z"}, "user_id": 1}'
+    lines = spark.createDataFrame([("user_activity", "f", 1, line)], "dir string, file_name string, line_no int, line string")
+    row = parse_user_window_lines(lines).first()
+    assert (row.window_start, row.window_end is not None, row.user_id) == (None, True, 1)
