@@ -186,7 +186,7 @@ class PieceEncoder:
 
     def _by_surface(self, normal: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Spans where unknown pieces stand for text of any length."""
-        found = self.plain.encode(normal.decode(), out_type="immutable_proto").pieces
+        found = self.plain.encode(normal.decode(), return_type="proto").pieces
         ends = np.cumsum([len(piece.surface.encode()) for piece in found])
         starts = np.append(0, ends[:-1])
         return np.array([piece.id for piece in found], np.int32), places[starts], places[ends]

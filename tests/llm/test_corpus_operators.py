@@ -94,6 +94,15 @@ def test_pieces_match_the_library_and_their_spans(odd_docs, odd_rows):
         assert b"".join(data[a:b] for a, b in spans) == data
 
 
+def test_spans_by_surface_cover_the_text():
+    encoder = PieceEncoder(vocabulary("piece_bpe_32k.model"))
+    for text in ("héllo wörld ☃", " a  b", "x"):
+        data = text.encode()
+        ids, starts, ends = encoder._by_surface(*encoder.normalize(data))
+        assert ids.tolist() == encoder.library.encode(text)
+        assert b"".join(data[a:b] for a, b in zip(starts, ends, strict=True)) == data
+
+
 def test_character_map_normalises_like_the_library(tmp_path):
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, remove_extra_whitespaces=True)
     with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
