@@ -1,37 +1,19 @@
 """Scoring with a factor model: predictions, error, and top-k recommendations.
 
 The score of a user and an item is the dot product of their factor vectors.
-Predictions join ratings to both factor tables. Top-k recommendation scores
-each user against the whole item catalogue with a vectorised kernel inside
-``mapInPandas``: the catalogue (a bounded dimension, checked before it is
-broadcast) is shipped once per executor, users stay partitioned where they
-are, and no user-item pair is ever materialised as a row.
+Predictions join ratings to both factor tables; ``catalogue`` finds the best
+items of each user.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-
-from ratingflow.sources.tables import spread
 
-# The scoring kernel travels with each task, so executors need not have this
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ratingflow.operators.catalogue import CatalogueScorer
 
-# Most item vectors shipped to executors in one broadcast; larger catalogues
-# are scored in several passes whose per-user top-k lists are then merged.
+# Most rows of a factor table that a join may broadcast.
 MAX_BROADCAST_ITEMS = 2_000_000
-# Score-matrix cells computed at once inside one task (about 64 MB of float32).
-_CELLS_PER_STEP = 1 << 24
-
-RECOMMENDATION_SCHEMA = "user_id int, rank int, item_id int, score float"
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -102,109 +84,6 @@ def hourly_error(events: DataFrame, user_factors: DataFrame, item_factors: DataF
     return found.withColumn("needs_retraining", F.coalesce(F.col("rmse") > max_rmse, F.lit(False)))
 
 
-def _top_k(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the k best columns by score descending, then lower id (``ids`` ascending)."""
-    n, m = scores.shape
-    k = min(k, m)
-    if k == 0:
-        return np.zeros((n, 0), dtype=np.int64), np.zeros((n, 0), dtype=scores.dtype)
-    kth = np.partition(scores, m - k, axis=1)[:, m - k]
-    ties = (scores >= kth[:, None]).sum(axis=1) > k
-    cand = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    cand_scores = np.take_along_axis(scores, cand, axis=1)
-    order = np.lexsort((cand, -cand_scores), axis=1)
-    cols = np.take_along_axis(cand, order, axis=1)
-    for r in np.nonzero(ties)[0]:
-        row = scores[r]
-        pool = np.nonzero(row >= kth[r])[0]
-        pick = pool[np.lexsort((pool, -row[pool]))][:k]
-        cols[r] = pick
-    return cols, np.take_along_axis(scores, cols, axis=1)
-
-
-def _kernel(item_ids: np.ndarray, item_matrix: np.ndarray, k: int):
-    """A mapInPandas function scoring ``user_id, features`` batches against one item block."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = item_ids.value if hasattr(item_ids, "value") else item_ids
-        mat = item_matrix.value if hasattr(item_matrix, "value") else item_matrix
-        step = max(1, _CELLS_PER_STEP // max(1, len(ids)))
-        for pdf in batches:
-            for start in range(0, len(pdf), step):
-                part = pdf.iloc[start:start + step]
-                if part.empty:
-                    continue
-                users = np.stack(part["features"].to_numpy()).astype(np.float32)
-                scores = users @ mat.T
-                cols, best = _top_k(scores, ids, k)
-                kk = cols.shape[1]
-                yield pd.DataFrame(
-                    {
-                        "user_id": np.repeat(part["user_id"].to_numpy(dtype=np.int32), kk),
-                        "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), len(part)),
-                        "item_id": ids[cols].reshape(-1).astype(np.int32),
-                        "score": best.reshape(-1).astype(np.float32),
-                    }
-                )
-
-    return score
-
-
-def _item_blocks(item_factors: DataFrame, max_items: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The catalogue as dense blocks of at most ``max_items`` items, ids ascending.
-
-    The count is checked first; each block is gathered separately, so the
-    driver never holds more than one bounded block.
-    """
-    n = item_factors.count()
-    blocks = max(1, -(-n // max_items))
-    out = []
-    for b in range(blocks):
-        part = item_factors if blocks == 1 else item_factors.where(F.pmod(F.col("id"), F.lit(blocks)) == b)
-        pdf = part.select("id", "features").toPandas()
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values("id", kind="stable")
-        ids = pdf["id"].to_numpy(dtype=np.int64)
-        mat = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-        out.append((ids, mat))
-    return out
-
-
-class CatalogueScorer:
-    """Scores users against an item catalogue; build once, reuse for every batch."""
-
-    def __init__(self, item_factors: DataFrame, k: int = 5, max_broadcast_items: int = MAX_BROADCAST_ITEMS):
-        spark = item_factors.sparkSession
-        self.k = k
-        self._blocks = [
-            (spark.sparkContext.broadcast(ids), spark.sparkContext.broadcast(mat))
-            for ids, mat in _item_blocks(item_factors, max_broadcast_items)
-        ]
-
-    def top_k(self, user_factors: DataFrame) -> DataFrame:
-        """``user_id, rank, item_id, score``: each user's k best items (ties by lower item id)."""
-        # Scoring is matrix work per user; use every task slot even for a small table.
-        users = spread(user_factors.select(F.col("id").cast("int").alias("user_id"), "features"))
-        if not self._blocks:
-            return users.sparkSession.createDataFrame([], RECOMMENDATION_SCHEMA)
-        parts = [users.mapInPandas(_kernel(ids, mat, self.k), RECOMMENDATION_SCHEMA) for ids, mat in self._blocks]
-        if len(parts) == 1:
-            return parts[0]
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-        return merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= self.k).select(
-            "user_id", "rank", "item_id", "score"
-        )
-
-    def release(self) -> None:
-        for ids, mat in self._blocks:
-            ids.unpersist()
-            mat.unpersist()
-
-
 def recommend_all_users(user_factors: DataFrame, item_factors: DataFrame, k: int = 5) -> DataFrame:
     """Top-k items for every user of the model; rated items are not excluded."""
     return CatalogueScorer(item_factors, k).top_k(user_factors)

@@ -7,7 +7,8 @@ import random
 
 import numpy as np
 
-from ratingflow.operators.recommend import CatalogueScorer, evaluate_rmse, predict_ratings, recommend_for_users
+from ratingflow.operators.catalogue import BestItems, CatalogueScorer
+from ratingflow.operators.recommend import evaluate_rmse, predict_ratings, recommend_for_users
 
 
 def _factors(spark, ids, rng, rank=4, ties=False):
@@ -35,10 +36,10 @@ def test_top_k_matches_brute_force_with_ties_and_blocks(spark):
     users = _factors(spark, range(1, 40), rng)
     items = _factors(spark, range(100, 190), rng, ties=True)
     want = _brute_top_k([(r.id, r.features) for r in users.collect()], [(r.id, r.features) for r in items.collect()], 5)
-    for max_items in (1000, 7):  # one broadcast block, then several merged blocks
-        scorer = CatalogueScorer(items, 5, max_broadcast_items=max_items)
+    for block_items, group_users in ((1000, 1000), (7, 3)):
+        scorer = CatalogueScorer(items, 5, block_items=block_items)
         got = {}
-        for r in scorer.top_k(users).collect():
+        for r in scorer.top_k(users, group_users).collect():
             got.setdefault(r.user_id, []).append((r.rank, r.item_id, r.score))
         scorer.release()
         assert {u: sorted(v) for u, v in got.items()} == want
@@ -51,6 +52,22 @@ def test_zero_vector_user_gets_lowest_ids(spark):
     assert got == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_users_stop_waiting_once_no_item_is_long_enough():
+    users = BestItems(np.array([1, 2]), np.array([[1.0, 0.0], [0.0, 1.0]], np.float32), 1)
+    users.add(4.0, np.array([7]), np.array([[4.0, 0.0]], np.float32))
+    assert users.waiting(4.0).tolist() == [0, 1]  # an equal score can still win by its lower id
+    assert users.waiting(3.0).tolist() == [1]
+
+
+def test_negative_scores_missing_vectors_and_small_catalogues(spark):
+    users = spark.createDataFrame([(1, [-1.0]), (2, None)], "id int, features array<float>")
+    items = spark.createDataFrame([(5, [3.0]), (6, [1.0]), (7, None)], "id int, features array<float>")
+    got = sorted(tuple(row) for row in CatalogueScorer(items, 4, block_items=1).top_k(users).collect())
+    assert got == [(1, 1, 6, -1.0), (1, 2, 5, -3.0)]
+    assert CatalogueScorer(items.limit(0), 4).top_k(users).count() == 0
+    assert CatalogueScorer(items, 4).top_k(users.limit(0)).count() == 0
+
+
 def test_unknown_and_repeated_users(spark):
     rng = random.Random(5)
     uf, itf = _factors(spark, range(1, 6), rng), _factors(spark, range(10, 20), rng)
@@ -82,5 +99,5 @@ def test_pairs_are_never_materialised(spark):
     plan = CatalogueScorer(_factors(spark, range(100, 110), rng), 5).top_k(_factors(spark, range(5), rng))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    assert "MapInPandas" in text or "MapInArrow" in text
+    assert "MapInArrow" in text
     assert list(itertools.islice(plan.columns, 4)) == ["user_id", "rank", "item_id", "score"]
