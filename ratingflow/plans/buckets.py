@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.functions.messages import manipulation_message
 from ratingflow.operators import alerts, buckets
 from ratingflow.plans.interactions import valid
 from ratingflow.plans.sql_parts import BUCKETED_CTE, round2
@@ -110,9 +109,3 @@ MANIPULATION_ALERTS_SQL = "WITH " + BUCKETED_CTE + """
 SELECT bucket_start, user_id, item_id, count(*) AS event_count,
        'User ' || user_id || ' rated item ' || item_id || ' multiple times (' || count(*) || ' times)' AS message
 FROM bucketed GROUP BY bucket_start, user_id, item_id HAVING count(*) > 1"""
-
-
-def repeat_pairs_whole_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated user-item pairs over all valid events, with alert messages."""
-    repeats = buckets.repeat_ratings(valid(spark, folder))
-    return repeats.withColumn("message", manipulation_message("user_id", "item_id", "rating_count"))

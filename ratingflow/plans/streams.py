@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.operators import lateness
 from ratingflow.operators.reports import parse_item_window_lines, parse_user_window_lines
-from ratingflow.plans.interactions import VALID_INTERACTIONS_SQL, valid
+from ratingflow.plans.interactions import VALID_INTERACTIONS_SQL
 from ratingflow.plans.model import FACTORS_CTE, TOP5_TEMPLATE, item_factors, user_factors
 from ratingflow.plans.buckets import MANIPULATION_ALERTS_SQL, TRENDING_ITEM_ALERTS_SQL, USER_SPIKE_ALERTS_SQL
-from ratingflow.plans.sql_parts import BUCKETED_CTE, VALID_INTERACTIONS_CTE
+from ratingflow.plans.sql_parts import BUCKETED_CTE, VALID_INTERACTIONS_CTE, round2
 from ratingflow.plans.windows import WINDOWED_CTE
 from ratingflow.schemas import INTERACTION_SCHEMA
 from ratingflow.session import run_dir
@@ -25,8 +24,10 @@ from ratingflow.streaming import totals_job
 from ratingflow.streaming.alert_job import ALERT_COLUMNS, current_alerts, start_alerts
 from ratingflow.streaming.common import read_batches, run_to_end
 from ratingflow.streaming.ingest import start_ingest
+from ratingflow.streaming.live_system import LiveSystem
+from ratingflow.streaming.progress import progress_log
 from ratingflow.streaming.recommendation_job import RecommendationOutputs, start_recommendations
-from ratingflow.streaming.replay import closed_windows, replay_minutes, stage_minutes, start_closed_windows
+from ratingflow.streaming.replay import closed_windows, late_events, replay_minutes, stage_minutes, start_closed_windows
 from ratingflow.streaming.window_job import (
     ALL_OUTPUTS,
     ITEM_UPDATES_SCHEMA,
@@ -116,6 +117,56 @@ def closed_windows_replay(spark: SparkSession, folder: str) -> DataFrame:
     return closed_windows(spark, f"{root}/closed")
 
 
+def live_system_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the window, alert and recommendation jobs over one replay; return all dashboard panels built from their output."""
+    root = run_dir(spark, "live")
+    stage_minutes(spark.read.parquet(f"{folder}/{RECORDS_FILE}"), f"{root}/minutes")
+    system = LiveSystem(f"{root}/system")
+    queries, scorer = system.start(
+        spark, f"{root}/minutes", user_factors(spark, folder), item_factors(spark, folder), AVAILABLE_NOW, slots(spark)
+    )
+    try:
+        run_to_end(queries)
+    finally:
+        scorer.release()
+    return system.panels(spark)
+
+
+def late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that a replay drops behind the 10-second watermark, with ten minutes of arrivals per trigger.
+
+    Rows with a window tell how many of its events its written output lacks.
+    Rows with a ``batch_id`` give the stream's own count for that trigger: rows
+    already combined per window and item or user, so a lower number.
+    """
+    root = run_dir(spark, "late")
+    stage_minutes(spark.read.parquet(f"{folder}/{RECORDS_FILE}"), f"{root}/minutes", "10 minutes")
+    with progress_log(spark) as log:
+        query = start_closed_windows(
+            replay_minutes(spark, f"{root}/minutes"), f"{root}/closed", f"{root}/_checkpoint", AVAILABLE_NOW, partitions=1
+        )
+        run_to_end([query])
+        reported = log.triggers(spark, query).where("late_rows > 0").selectExpr("batch_id", "late_rows as dropped")
+    return late_events(spark, f"{root}/minutes", f"{root}/closed").unionByName(reported, allowMissingColumns=True)
+
+
+def recommendation_latency(spark: SparkSession, folder: str, target_seconds: float = 5.0) -> DataFrame:
+    """Seconds from each micro-batch's start to its committed recommendations, with an hour of arrivals per batch."""
+    root = run_dir(spark, "latency")
+    stage_minutes(spark.read.parquet(f"{folder}/{RECORDS_FILE}"), f"{root}/hours", "1 hour")
+    with progress_log(spark) as log:
+        query, scorer = start_recommendations(
+            replay_minutes(spark, f"{root}/hours"), user_factors(spark, folder), item_factors(spark, folder),
+            RecommendationOutputs(f"{root}/served"), AVAILABLE_NOW, partitions=slots(spark), typed=True,
+        )
+        try:
+            run_to_end([query])
+        finally:
+            scorer.release()
+        batches = log.triggers(spark, query).where("input_rows > 0")
+    return batches.select("batch_id", "started_at", "input_rows", "seconds", (batches.seconds <= target_seconds).alias("within_target"))
+
+
 def _updates(spark: SparkSession, folder: str, query: str, which: str, schema: str) -> DataFrame:
     outputs = _window_job(spark, folder, (query,))
     return read_batches(spark, outputs.path(which), schema)
@@ -232,8 +283,68 @@ active AS (SELECT DISTINCT bucket_start, user_id FROM bucketed),
 top5 AS (""" + TOP5_TEMPLATE.format(users="uf") + """)
 SELECT a.bucket_start, a.user_id, t.rank, t.item_id, t.score FROM active a JOIN top5 t USING (user_id)"""
 
-
-def late_event_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Per window, the valid events a 10-second watermark drops as late when the
-    records arrive in arrival order with a trigger every 10 seconds."""
-    return lateness.late_event_drops(valid(spark, folder))
+# An event misses the windows that were closed before its trigger: those that end at or
+# before the previous trigger's watermark.
+_REPLAYED_CTE = VALID_INTERACTIONS_CTE + """,
+triggers AS (
+  SELECT minute, max(latest) OVER (ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 10 SECOND AS closed
+  FROM (SELECT date_trunc('minute', r.arrival) AS minute, max(v.event_time) AS latest
+        FROM rec r LEFT JOIN valid v USING (partition, "offset") GROUP BY ALL)
+),
+counted AS (
+  SELECT v.user_id, v.item_id, CAST(v.rating AS DOUBLE) AS rating, closed,
+         make_timestamp((epoch_us(v.event_time) // 10000000 - unnest([0, 1, 2])) * 10000000) AS window_start,
+         window_start + INTERVAL 30 SECOND AS window_end
+  FROM valid v JOIN triggers t ON t.minute = date_trunc('minute', v.arrival)
+),
+kept AS (
+  SELECT * FROM counted WHERE (closed IS NULL OR window_end > closed)
+    AND window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 10 SECOND
+),
+replayed AS (
+  SELECT window_start, window_end, item_id, CAST(NULL AS INTEGER) AS user_id, avg(rating) AS avg_rating,
+         count(*) AS interaction_count, CAST(NULL AS BIGINT) AS interactions_count, sum(rating) AS trending_score
+  FROM kept GROUP BY window_start, window_end, item_id
+  UNION ALL
+  SELECT window_start, window_end, NULL, user_id, avg(rating), NULL, count(*), NULL
+  FROM kept GROUP BY window_start, window_end, user_id
+)"""
+
+CLOSED_WINDOWS_REPLAY_SQL = "WITH " + _REPLAYED_CTE + """
+SELECT window_start, window_end, item_id, user_id, avg_rating, interaction_count, interactions_count, trending_score FROM replayed"""
+
+# What a replay with one trigger per arrival minute drops from each closed window.
+LATE_EVENTS_SQL = "WITH " + _REPLAYED_CTE + """
+SELECT window_start, window_end, count(*) AS dropped FROM counted
+WHERE window_end <= closed AND window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 10 SECOND
+GROUP BY window_start, window_end"""
+
+LIVE_SYSTEM_REPLAY_SQL = "WITH " + _REPLAYED_CTE + f""",
+trending AS (
+  SELECT *, row_number() OVER (ORDER BY trending_score DESC, item_id, window_start) AS rank FROM replayed WHERE item_id IS NOT NULL
+),
+activity AS (
+  SELECT *, row_number() OVER (ORDER BY interactions_count DESC, user_id, window_start) AS rank FROM replayed WHERE user_id IS NOT NULL
+),
+feed AS (
+  SELECT message, row_number() OVER (ORDER BY bucket_start DESC,
+           list_position(['TRENDING_ITEM', 'USER_SPIKE', 'RATING_MANIPULATION'], alert_type) DESC, user_id DESC, item_id DESC) AS rank
+  FROM ({ALERT_STREAM_SQL})
+),
+panels AS (
+  SELECT 'trending' AS panel, rank, window_start, item_id, NULL AS user_id, trending_score AS value, avg_rating, NULL AS message
+  FROM trending WHERE rank <= 10
+  UNION ALL
+  SELECT 'activity', rank, window_start, NULL, user_id, interactions_count, avg_rating, NULL FROM activity WHERE rank <= 10
+  UNION ALL
+  SELECT 'popular', rank, NULL, item_id, NULL, {round2("trending_score")}, {round2("avg_rating")}, NULL FROM trending WHERE rank <= 5
+  UNION ALL
+  SELECT 'metrics', unnest([1, 2, 3, 4]), NULL, NULL, NULL,
+         unnest([coalesce(sum(interaction_count), 0)::DOUBLE, count(DISTINCT item_id)::DOUBLE, count(DISTINCT user_id)::DOUBLE,
+                 coalesce({round2("avg(avg_rating) FILTER (item_id IS NOT NULL)")}, 0)::DOUBLE]), NULL, NULL
+  FROM replayed
+  UNION ALL
+  SELECT 'alerts', rank, NULL, NULL, NULL, NULL, NULL, message FROM feed WHERE rank <= 20
+)
+SELECT panel, CAST(rank AS INTEGER) AS rank, window_start, CAST(item_id AS INTEGER) AS item_id, CAST(user_id AS INTEGER) AS user_id,
+       CAST(value AS DOUBLE) AS value, avg_rating, message FROM panels"""
