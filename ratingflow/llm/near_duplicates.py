@@ -1,31 +1,31 @@
 """Documents that share most of their word shingles, joined exactly.
 
-Sets of shingles form a metric space under Jaccard distance. Whole documents
-make poor pivots there: almost every document lies at distance 1 from any of
-them, so they divide nothing. The pivots of the first level are single
-shingles instead, ordered from rare to common. A document belongs to the
-region of its rarest shingle; two documents within the distance limit may
-differ there, so each is copied to the regions of so many further shingles as
-the limit allows them to differ in. Every link then has both ends in some region.
-
-Within its regions documents serve as pivots: members within the limit of a
-pivot join its component, and members of one component need no comparison. Used
-pivots leave the region, and each turn takes more of them, until no region holds
-two components. A region of unlike documents is not divided further: all its
-pairs are formed, and sizes and places of shingles rule out most of them before
-sets are compared.
+Sets of shingles form a metric space under Jaccard distance, but almost every
+document lies at distance 1 from any other, so documents as first pivots would divide
+nothing. The first regions are therefore those of single shingles, from rare to
+common. A document belongs to the region of its rarest shingle; two documents within
+the distance limit may differ there, so each is copied to the regions of so many
+further shingles as the limit allows them to differ in. Every link then has both ends
+in some region.
+
+Within a region, documents are the pivots, as ``metric_regions`` describes. Regions
+too large for one task are first divided on the cluster, again and again while that
+makes them smaller. Members linked with a region's pivot are one group already, so a
+large group of copies is compared only with the few members outside it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.components import connected_components
+from ratingflow.llm.metric_regions import PIVOTS, REST, Region, nearest_pivots
 from ratingflow.llm.text import find_words, mix, runs, shingle_sets, text_bytes, windows
 from ratingflow.llm.totals import key_filter, sum_arrays
 from ratingflow.session import shared_dir
@@ -33,6 +33,7 @@ from ratingflow.session import shared_dir
 WORDS = 5
 PERCENT = 75
 COUNTER_BITS = 20
+BLOCK = 512
 
 
 def _rank(shingles: np.ndarray) -> np.ndarray:
@@ -75,22 +76,20 @@ def _rare(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _regions(batches: Iterator[pa.RecordBatch], counts: np.ndarray, width: int, percent: int):
-    """Per batch: the regions that documents enter, rare shingles first, with each one's place, set name and set size."""
+    """Per batch: the regions that documents enter, and the names of their sets."""
     for batch in batches:
         parts = []
         for shingles in shingle_sets(batch["text"], width):
             if len(shingles):
                 rare = _rare(shingles, counts, percent)
-                named = np.full((len(rare), 2), (_name(shingles), len(shingles)))
-                parts.append((rare, np.arange(len(rare)), *named.T))
+                parts.append((rare, np.full(len(rare), _name(shingles))))
         if parts:
             yield tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
 def _entries(common, width: int, percent: int):
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for region, _, name, _ in _regions(batches, common.value, width, percent):
-            yield region, name
+        yield from _regions(batches, common.value, width, percent)
 
     return entries
 
@@ -102,7 +101,7 @@ def _keep_shared(shared, common, width: int, percent: int):
         for columns in _regions(batches, common.value, width, percent):
             kept = np.flatnonzero(shared.value.has(columns[0]))
             arrays = [pa.array(column[kept].view(np.int64)) for column in columns]
-            yield pa.record_batch(arrays, ["region", "place", "node", "size"])
+            yield pa.record_batch(arrays, ["region", "node"])
 
     return keep
 
@@ -113,30 +112,105 @@ def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nda
         yield mix(ids.view(np.uint64)), ids
 
 
-def _sets(wanted, common, width: int, percent: int, whole: bool):
-    """The sets of the documents that a filter of ids lets through, or only their rarest shingles."""
+def _sets(wanted, width: int):
+    """Name and set of the documents that a filter of ids lets through."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value.has(mix(batch["id"].to_numpy().view(np.uint64)))))
-            found = list(shingle_sets(batch["text"], width))
-            shown = [x if whole or not len(x) else _rare(x, common.value, percent) for x in found]
-            ends = np.cumsum([0, *map(len, shown)]).astype(np.int32)
-            flat = pa.array(np.concatenate(shown).view(np.int64) if shown else np.zeros(0, np.int64))
-            columns = [[_name(x) for x in found], [len(x) for x in found]]
-            lists = pa.ListArray.from_arrays(pa.array(ends), flat)
-            yield pa.record_batch([*(pa.array(x, pa.int64()) for x in columns), lists], ["node", "size", "shingles"])
+            found = [shingles for shingles in shingle_sets(batch["text"], width) if len(shingles)]
+            if found:
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.record_batch([pa.array(map(_name, found), pa.int64()), lists], ["node", "shingles"])
 
     return sets
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes, and the places of a common shingle in both orders, leave room for a link."""
-    least = f"{percent} * ({a}.size + {b}.size)"
-    return F.expr(
-        f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size)"
-        f" and {100 + percent} * least({a}.size - {a}.place, {b}.size - {b}.place) >= {least}"
+def _stretches(table: pa.Table, names: list[str]) -> list[int]:
+    """Where the rows of ``table`` change in the named columns, with both ends."""
+    keys = np.column_stack([table[name].to_numpy() for name in names])
+    return [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(table)]
+
+
+def _divided(percent: int):
+    """Each member's regions one level down; the pivots of a part of a region come before its members.
+
+    ``near`` members are linked with the region's ``pivot``.
+    """
+
+    def divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, pivots, names = None, [], []
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for first, last in pairwise(_stretches(table, ["region", "part", "member"])):
+                rows = table.slice(first, last - first)
+                own, sets = (rows["region"][0].as_py(), rows["part"][0].as_py()), [row.values.to_numpy() for row in rows["shingles"]]
+                if own != key:
+                    key, pivots, names = own, [], []
+                if not rows["member"][0].as_py():
+                    pivots, names = pivots + sets, names + rows["node"].to_pylist()
+                    continue
+                compared = [Region(pivots + sets, percent).compare(pivot) for pivot in range(len(pivots))]
+                distance, near = (np.array(lines)[:, len(pivots) :] for lines in zip(*compared, strict=True))
+                nodes = rows["node"].to_numpy()
+                for pivot, part in nearest_pivots(distance, percent):
+                    linked = near[pivot, part] if pivot != REST else np.zeros(len(part), bool)
+                    name = names[pivot] if pivot != REST else 0
+                    columns = [np.full(len(part), own[0]), np.full(len(part), name), nodes[part], linked]
+                    yield pa.record_batch([pa.array(column) for column in columns], ["parent", "pivot", "node", "near"])
+
+    return divided
+
+
+def _joined(percent: int):
+    """Links within each block; the rows of a block follow each other."""
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        region = Region([row.values.to_numpy() for row in table["shingles"]], percent, table["near"].to_numpy())
+        region.join(np.arange(len(table)))
+        found, nodes = np.array(region.links, np.int64).reshape(-1, 2), table["node"].to_numpy()
+        return pa.record_batch([pa.array(nodes[found[:, 0]]), pa.array(nodes[found[:, 1]])], ["a", "b"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            cuts = _stretches(table, ["region", "low", "high"])
+            for first, last in pairwise(cuts[:-1]):
+                yield links(table.slice(first, last - first))
+            # the last block may go on in the next batch
+            held = table.slice(cuts[-2])
+        if held is not None and len(held):
+            yield links(held)
+
+    return joined
+
+
+def _divide(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Divide regions (``region, node, held``) among the nearest of a few pivots each."""
+    slot = F.pmod(F.xxhash64("node", "region"), F.lit(PIVOTS))
+    pivots = members.groupBy("region", slot.alias("slot")).agg(F.min("node").alias("node"), F.first("held").alias("held"))
+    parts = F.ceil(F.col("held") / BLOCK)
+    copies = pivots.select("region", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.lit(False).alias("member"), "node")
+    # pivots are members too, since they may be linked with each other
+    others = members.select("region", F.pmod(F.hash("node"), parts).alias("part"), F.lit(True).alias("member"), "node")
+    met = copies.union(others).join(sets, "node").repartition("region", "part").sortWithinPartitions("region", "part", "member")
+    return met.mapInArrow(_divided(percent), "parent long, pivot long, node long, near boolean")
+
+
+def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Regions (``region, node, near``) as blocks of bounded size in which all members meet, except near ones among themselves."""
+    shape = members.groupBy("region").agg(
+        F.ceil(F.count_if(~F.col("near")) / BLOCK).alias("far_parts"), F.ceil(F.count_if("near") / BLOCK).alias("near_parts")
+    )
+    placed = members.join(shape.filter("far_parts > 0"), "region").withColumn(
+        "part", F.expr("if(near, far_parts + pmod(hash(node), near_parts), pmod(hash(node), far_parts))")
     )
+    placed = placed.withColumn("with", F.explode(F.expr("sequence(0L, far_parts - 1 + if(near, 0, near_parts))")))
+    blocks = placed.select("region", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "node", "near")
+    return blocks.join(sets, "node").repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
 
 
 def near_duplicates(
@@ -159,13 +233,11 @@ def near_duplicates(
     )
     named = texts.mapInArrow(_names(width), "id long, size long, node long").checkpoint()
     # equal sets have one name, and the smallest id among their documents stands for them
-    heads = named.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id")).checkpoint()
+    heads = named.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
 
     linkable = texts.filter("id is not null").select("text")
     shared = spark.sparkContext.broadcast(key_filter(linkable, _entries(common, width, percent), bits=26))
-    entered = linkable.mapInArrow(
-        _keep_shared(shared, common, width, percent), "region long, place long, node long, size long"
-    )
+    entered = linkable.mapInArrow(_keep_shared(shared, common, width, percent), "region long, node long")
     # copies enter many regions together: regions whose outermost members agree are read as one
     other = F.xxhash64("node")
     outer = entered.groupBy("region").agg(
@@ -173,71 +245,32 @@ def near_duplicates(
     )
     # written first, so that adaptive execution can split the entries of a large group of copies in the join
     outer = outer.filter("a < b").select("region", F.xxhash64("a", "b", "c", "d").alias("merged")).checkpoint()
-    members = (
-        entered.join(outer, "region")
-        .groupBy(F.col("merged").alias("region"), "node")
-        .agg(F.min("place").alias("place"), F.min("size").alias("size"))
-        .checkpoint()
-    )
-
-    def compared(pairs: DataFrame, whole: bool, condition: str) -> DataFrame:
-        """The pairs whose sets, whole or only their rarest shingles, have enough in common."""
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(heads, "node").select("id")
-        ends = spark.sparkContext.broadcast(key_filter(ends, _ids, shared=False, bits=24))
-        sets = texts.filter("id is not null").mapInArrow(
-            _sets(ends, common, width, percent, whole), "node long, size long, shingles array<long>"
-        )
-        return (
-            pairs.join(sets.toDF("a", "n", "x"), "a")
-            .join(sets.toDF("b", "m", "y"), "b")
-            .withColumn("common", F.size(F.array_intersect("x", "y")))
-            .filter(condition)
-            .select("a", "b")
-            .distinct()
-            .checkpoint()
-        )
-
-    groups, turn = None, 0
+    members = entered.join(outer, "region").select(F.col("merged").alias("region"), "node").distinct().checkpoint()
+    active = members.select("node").distinct().join(heads, "node").select("id").checkpoint()
+    bits = min(30, max(16, active.count().bit_length() + 4))
+    wanted = spark.sparkContext.broadcast(key_filter(active, _ids, shared=False, bits=bits))
+    sets = texts.filter("id is not null").mapInArrow(_sets(wanted, width), "node long, shingles array<long>")
+    # copies hold the same set
+    sets = sets.dropDuplicates(["node"]).checkpoint()
+
+    links = spark.createDataFrame([], "a long, b long")
+    members = members.withColumns({"near": F.lit(False), "before": F.lit(None).cast("long")})
     while True:
-        active = members.withColumn("component", F.col("node"))
-        if groups is not None:
-            active = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = active.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        active = active.join(several.filter("low < high").select("region"), "region", "left_semi").checkpoint()
-        if active.isEmpty():
+        held = members.groupBy("region").agg(F.count("*").alias("held"), F.first("before").alias("before"))
+        # a region that keeps most of its members is not divided again
+        large = held.filter(f"held > {BLOCK} and (before is null or 2 * held <= before)").select("region", "held").checkpoint()
+        links = links.union(_blocks(members.join(large, "region", "left_anti"), sets).mapInArrow(_joined(percent), "a long, b long"))
+        if large.isEmpty():
             break
-        # more pivots at each turn, so that a region of unlike documents takes few turns
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(8**turn))
-        pivots = active.groupBy("region", slot.alias("slot")).agg(
-            F.min_by(F.struct("node", "size", "place", "component"), F.xxhash64("node")).alias("pivot")
-        )
-        pivots = pivots.select("region", "pivot.*").checkpoint()
-        pairs = (
-            active.alias("m")
-            .join(pivots.alias("p"), "region")
-            .filter("m.component <> p.component")
-            .filter(_may_link("m", "p", percent))
-            .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b"))
-            .distinct()
-            .checkpoint()
-        )
-        # few pairs share enough of their rarest shingles; only those are compared in full
-        likely = compared(pairs, False, f"common >= least(size(x) - n, size(y) - m) + ceil({percent} * (n + m) / {100 + percent})")
-        if not likely.isEmpty():
-            fresh = compared(likely, True, f"{100 + percent} * common >= {percent} * (n + m)")
-            # earlier groups enter as stars, so only what the new links join has to move
-            known = fresh if groups is None else fresh.union(groups.select("component", "node"))
-            groups = connected_components(known)
-        members = active.select("region", "place", "node", "size").join(
-            pivots.select("region", "node"), ["region", "node"], "left_anti"
+        divided = _divide(members.join(large, "region").select("region", "node", "held"), sets, percent).checkpoint()
+        links = links.union(divided.filter("near").select("pivot", "node"))
+        members = divided.join(large.toDF("parent", "before"), "parent").select(
+            F.xxhash64("parent", "pivot").alias("region"), "node", "near", "before"
         )
-        turn += 1
-    if groups is None:
-        least = heads.withColumnRenamed("id", "least")
-    else:
-        heads = heads.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        ids = heads.groupBy("component").agg(F.min("id").alias("least"))
-        least = heads.join(ids, "component").select("node", "least")
+    groups = connected_components(links)
+    heads = heads.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    ids = heads.groupBy("component").agg(F.min("id").alias("least"))
+    least = heads.join(ids, "component").select("node", "least")
     return named.join(least, "node", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
