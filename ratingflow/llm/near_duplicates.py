@@ -213,6 +213,25 @@ def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     return blocks.join(sets, "node").repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
 
 
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the members of each region (``region, node``) into the same groups as all their links do."""
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    members = members.withColumns({"near": F.lit(False), "before": F.lit(None).cast("long")})
+    while True:
+        held = members.groupBy("region").agg(F.count("*").alias("held"), F.first("before").alias("before"))
+        # a region that keeps most of its members is not divided again
+        large = held.filter(f"held > {BLOCK} and (before is null or 2 * held <= before)").select("region", "held").checkpoint()
+        links = links.union(_blocks(members.join(large, "region", "left_anti"), sets).mapInArrow(_joined(percent), "a long, b long"))
+        if large.isEmpty():
+            break
+        divided = _divide(members.join(large, "region").select("region", "node", "held"), sets, percent).checkpoint()
+        links = links.union(divided.filter("near").select("pivot", "node"))
+        members = divided.join(large.toDF("parent", "before"), "parent").select(
+            F.xxhash64("parent", "pivot").alias("region"), "node", "near", "before"
+        )
+    return links
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -253,21 +272,15 @@ def near_duplicates(
     # copies hold the same set
     sets = sets.dropDuplicates(["node"]).checkpoint()
 
-    links = spark.createDataFrame([], "a long, b long")
-    members = members.withColumns({"near": F.lit(False), "before": F.lit(None).cast("long")})
-    while True:
-        held = members.groupBy("region").agg(F.count("*").alias("held"), F.first("before").alias("before"))
-        # a region that keeps most of its members is not divided again
-        large = held.filter(f"held > {BLOCK} and (before is null or 2 * held <= before)").select("region", "held").checkpoint()
-        links = links.union(_blocks(members.join(large, "region", "left_anti"), sets).mapInArrow(_joined(percent), "a long, b long"))
-        if large.isEmpty():
-            break
-        divided = _divide(members.join(large, "region").select("region", "node", "held"), sets, percent).checkpoint()
-        links = links.union(divided.filter("near").select("pivot", "node"))
-        members = divided.join(large.toDF("parent", "before"), "parent").select(
-            F.xxhash64("parent", "pivot").alias("region"), "node", "near", "before"
-        )
-    groups = connected_components(links)
+    # copies enter many regions together; most of them meet when each set enters only its largest region
+    held = members.groupBy("region").agg(F.count("*").alias("held"))
+    largest = members.join(held, "region").groupBy("node").agg(F.max(F.struct("held", "region")).getField("region").alias("region"))
+    known = connected_components(_links(largest, sets, percent))
+    # regions within one group need no comparison
+    grouped = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = grouped.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    members = members.join(several.select("region"), "region", "left_semi").checkpoint()
+    groups = connected_components(_links(members, sets, percent).union(known.select("component", "node")))
     heads = heads.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     ids = heads.groupBy("component").agg(F.min("id").alias("least"))
     least = heads.join(ids, "component").select("node", "least")
