@@ -1,5 +1,8 @@
 """Documents that share most of their word shingles, joined exactly.
 
+A set that is linked with another shares most of its shingles, so only sets whose
+shingles mostly occur in other sets too are stored and compared.
+
 Sets of shingles form a metric space under Jaccard distance, but almost every
 document lies at distance 1 from any other, so documents as first pivots would divide
 nothing. The first regions are therefore those of single shingles, from rare to
@@ -26,31 +29,27 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.components import connected_components
 from ratingflow.llm.metric_regions import PIVOTS, REST, Region, nearest_pivots
-from ratingflow.llm.text import find_words, mix, runs, shingle_sets, text_bytes, windows
-from ratingflow.llm.totals import key_filter, sum_arrays
+from ratingflow.llm.text import mix, shingle_sets
+from ratingflow.llm.totals import count_shared, key_filter, sum_arrays
 from ratingflow.session import shared_dir
 
 WORDS = 5
 PERCENT = 75
 COUNTER_BITS = 20
 BLOCK = 512
+# the part of a set's name that goes with each of its shingles
+SHORT = (1 << 32) - 1
 
 
 def _rank(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _count(width: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        seen = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
-            for a, b in runs(offsets):
-                words = find_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], lower=True)
-                seen += np.bincount(_rank(windows(words.hashes, width)), minlength=len(seen))
-        return seen
-
-    return count
+def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    seen = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        seen += np.bincount(_rank(batch["shingles"].flatten().to_numpy().view(np.uint64)), minlength=len(seen))
+    return seen
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -75,35 +74,29 @@ def _rare(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     return shingles[np.argsort(counts[_rank(shingles)], kind="stable")[:regions]]
 
 
-def _regions(batches: Iterator[pa.RecordBatch], counts: np.ndarray, width: int, percent: int):
-    """Per batch: the regions that documents enter, and the names of their sets."""
-    for batch in batches:
-        parts = []
-        for shingles in shingle_sets(batch["text"], width):
-            if len(shingles):
-                rare = _rare(shingles, counts, percent)
-                parts.append((rare, np.full(len(rare), _name(shingles))))
-        if parts:
-            yield tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+def _regions(common, percent: int):
+    """The regions that each set enters."""
 
+    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = [_rare(row.values.to_numpy().view(np.uint64), common.value, percent) for row in batch["shingles"]]
+            if rare:
+                nodes = np.repeat(batch["node"].to_numpy(), [len(shingles) for shingles in rare])
+                yield pa.record_batch([pa.array(np.concatenate(rare).view(np.int64)), pa.array(nodes)], ["region", "node"])
 
-def _entries(common, width: int, percent: int):
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        yield from _regions(batches, common.value, width, percent)
-
-    return entries
+    return regions
 
 
-def _keep_shared(shared, common, width: int, percent: int):
-    """The entries into regions that several sets enter."""
+def _held(width: int):
+    """The shingles of all documents, each with the short name of its set."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _regions(batches, common.value, width, percent):
-            kept = np.flatnonzero(shared.value.has(columns[0]))
-            arrays = [pa.array(column[kept].view(np.int64)) for column in columns]
-            yield pa.record_batch(arrays, ["region", "node"])
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for shingles in shingle_sets(batch["text"], width):
+                if len(shingles):
+                    yield shingles, np.full(len(shingles), _name(shingles) & SHORT, np.uint32)
 
-    return keep
+    return held
 
 
 def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,6 +225,16 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links
 
 
+def _candidates(texts: DataFrame, heads: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ids in ``heads`` (``node, id, size``) of sets that may be linked: enough of their shingles are in other sets too."""
+    shared = count_shared(texts.select("text"), _held(width))
+    heads = heads.withColumn("owner", F.expr(f"node & {SHORT}L"))
+    # sets with the same short name were counted as one
+    alike = heads.groupBy("owner").agg(F.count("*").alias("sets"))
+    counted = heads.join(alike, "owner").join(shared, "owner", "left")
+    return counted.filter(f"sets > 1 or 100 * shared >= {percent} * size").select("id")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -247,16 +250,18 @@ def near_duplicates(
     spark = docs.sparkSession
     shared_dir(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    common = spark.sparkContext.broadcast(
-        sum_arrays(texts.select("text"), _count(width), 1 << COUNTER_BITS).astype(np.float32)
-    )
     named = texts.mapInArrow(_names(width), "id long, size long, node long").checkpoint()
     # equal sets have one name, and the smallest id among their documents stands for them
-    heads = named.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"))
+    heads = named.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
 
-    linkable = texts.filter("id is not null").select("text")
-    shared = spark.sparkContext.broadcast(key_filter(linkable, _entries(common, width, percent), bits=26))
-    entered = linkable.mapInArrow(_keep_shared(shared, common, width, percent), "region long, node long")
+    texts = texts.filter("id is not null")
+    active = _candidates(texts, heads, width, percent).checkpoint()
+    bits = min(30, max(16, active.count().bit_length() + 4))
+    wanted = spark.sparkContext.broadcast(key_filter(active, _ids, shared=False, bits=bits))
+    # copies hold the same set
+    sets = texts.mapInArrow(_sets(wanted, width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    common = spark.sparkContext.broadcast(sum_arrays(sets.select("shingles"), _count, 1 << COUNTER_BITS).astype(np.float32))
+    entered = sets.mapInArrow(_regions(common, percent), "region long, node long")
     # copies enter many regions together: regions whose outermost members agree are read as one
     other = F.xxhash64("node")
     outer = entered.groupBy("region").agg(
@@ -265,12 +270,6 @@ def near_duplicates(
     # written first, so that adaptive execution can split the entries of a large group of copies in the join
     outer = outer.filter("a < b").select("region", F.xxhash64("a", "b", "c", "d").alias("merged")).checkpoint()
     members = entered.join(outer, "region").select(F.col("merged").alias("region"), "node").distinct().checkpoint()
-    active = members.select("node").distinct().join(heads, "node").select("id").checkpoint()
-    bits = min(30, max(16, active.count().bit_length() + 4))
-    wanted = spark.sparkContext.broadcast(key_filter(active, _ids, shared=False, bits=bits))
-    sets = texts.filter("id is not null").mapInArrow(_sets(wanted, width), "node long, shingles array<long>")
-    # copies hold the same set
-    sets = sets.dropDuplicates(["node"]).checkpoint()
 
     # copies enter many regions together; most of them meet when each set enters only its largest region
     held = members.groupBy("region").agg(F.count("*").alias("held"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECE = 1 << 12
 Batches = Iterator[pa.RecordBatch]
@@ -149,3 +150,78 @@ def key_filter(
     for number, held in rows.groupBy("bucket").applyInArrow(bucket, "bucket int, held binary").collect():
         found.flags[number * size : (number + 1) * size] = np.frombuffer(held, np.uint8)
     return found
+
+
+def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The stretches of ``values`` between ``cuts``, packed."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def count_shared(
+    frame: DataFrame, entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]], held_rows: int = 1 << 21
+) -> DataFrame:
+    """``owner, shared``: how many of its keys each owner has in common with others, if any; never too few.
+
+    ``entries`` turns batches into arrays of keys (uint64) and owners (uint32).
+    An owner may occur in several rows. Only the top 38 bits of keys or more are
+    compared. A key with several owners among ``held_rows`` entries is counted
+    there and goes on as one mark, so that no task receives all owners of a
+    common key.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = min(16, max(6, (4 * partitions - 1).bit_length()))
+    half = np.uint64(32)
+
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, owners = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order].astype(np.uint64)
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
+        place = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(keys))))
+        among = np.repeat(several, np.diff(np.append(first, len(keys))))
+        counted, times = np.unique(np.unique(place[among] << half | owners[among]).astype(np.uint32), return_counts=True)
+        keys, owners = keys[first], owners[first]
+        bucket = (keys >> np.uint64(64 - bucket_bits)).astype(np.int32)
+        rest = keys << np.uint64(bucket_bits) >> half
+        cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+        # where each bucket's stretch starts among the keys with one owner, and among the others
+        marked = np.append(0, np.cumsum(several))[cuts]
+        # any bucket may carry the counts
+        counts = np.append(0, np.full(len(cuts) - 1, len(counted)))
+        columns = {
+            "bucket": pa.array(bucket[cuts[:-1]]),
+            "codes": _binary((rest << half | owners)[~several], cuts - marked),
+            "marks": _binary(rest[several].astype(np.uint32), marked),
+            "owners": _binary(counted, counts),
+            "times": _binary(times.astype(np.uint32), counts),
+        }
+        return pa.record_batch(columns)
+
+    def partition(batches: Batches) -> Batches:
+        parts, held = [], 0
+        for keys, owners in entries(batches):
+            parts.append((keys, owners))
+            held += len(keys)
+            if held >= held_rows:
+                yield packed(parts)
+                parts, held = [], 0
+        if held:
+            yield packed(parts)
+
+    def bucket(table: pa.Table) -> pa.Table:
+        join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        codes = np.unique(join("codes", np.uint64))
+        keys = (codes >> half).astype(np.uint32)
+        same = keys[1:] == keys[:-1]
+        shared = np.isin(keys, join("marks", np.uint32))
+        shared[1:] |= same
+        shared[:-1] |= same
+        owners, times = np.unique(codes[shared].astype(np.uint32), return_counts=True)
+        owners, times = np.append(owners, join("owners", np.uint32)), np.append(times, join("times", np.uint32))
+        return pa.table({"owner": pa.array(owners.astype(np.int64)), "shared": pa.array(times.astype(np.int64))})
+
+    rows = frame.mapInArrow(partition, "bucket int, codes binary, marks binary, owners binary, times binary")
+    found = rows.groupBy("bucket").applyInArrow(bucket, "owner long, shared long")
+    return found.groupBy("owner").agg(F.sum("shared").alias("shared"))
