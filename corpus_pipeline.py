@@ -11,6 +11,7 @@ from ratingflow.llm.passages import remove_repeated_passages
 from ratingflow.llm.pieces import encode_pieces
 from ratingflow.llm.quality import learn_quality, score_quality
 from ratingflow.llm.queries import ACCEPTED, PIECE_MODEL, tokenizer_path
+from ratingflow.llm.totals import split_by_keys
 from ratingflow.session import run_dir, shared_dir
 from ratingflow.sources.tables import read_table
 
@@ -31,8 +32,8 @@ def drop_repeated_rows(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return keyed
     # only texts of repeated rows are shuffled
-    once = keyed.join(repeated, "row_key", "left_anti")
-    return once.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    several, once = split_by_keys(keyed, repeated)
+    return once.unionByName(several.dropDuplicates(["row_key"]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     members = groups.join(rows.select("row_key", "doc_id"), "row_key").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key")
     kept = members.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
-    copies = members.select("row_key").join(kept, "row_key", "left_anti")
-    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
+    copies = members.select("row_key").join(kept, "row_key", "left_anti").checkpoint()
+    # texts of rows that are surely no copies are not shuffled
+    doubtful, sure = split_by_keys(rows, copies)
+    return sure.unionByName(doubtful.join(copies, "row_key", "left_anti")).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

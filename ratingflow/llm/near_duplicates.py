@@ -1,7 +1,8 @@
 """Documents that share most of their word shingles, joined exactly.
 
-A set that is linked with another shares most of its shingles, so only sets whose
-shingles mostly occur in other sets too are stored and compared.
+A set that is linked with another shares most of its shingles. Those with the lowest
+hashes tell this already, so only they are counted, and only sets that have enough of
+them in common with other sets are stored and compared.
 
 Sets of shingles form a metric space under Jaccard distance, but almost every
 document lies at distance 1 from any other, so documents as first pivots would divide
@@ -70,7 +71,7 @@ def _names(width: int):
 
 def _rare(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles: a partner lacks at most all but one of them."""
-    regions = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    regions = len(shingles) - _least(len(shingles), percent) + 1
     return shingles[np.argsort(counts[_rank(shingles)], kind="stable")[:regions]]
 
 
@@ -87,14 +88,26 @@ def _regions(common, percent: int):
     return regions
 
 
-def _held(width: int):
-    """The shingles of all documents, each with the short name of its set."""
+def _least(size: int, percent: int) -> int:
+    """The fewest shingles that a set of ``size`` has in common with a linked one."""
+    return -(-percent * size // 100)
+
+
+def _held(width: int, percent: int):
+    """The lowest shingles of all documents, each with the short name of its set.
+
+    Of two linked sets, each lacks at most ``size - _least(size)`` shingles of the other. With a quarter of
+    ``_least(size)`` more, the lowest shingles of both have that quarter in common, or that of the smaller set.
+    """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for shingles in shingle_sets(batch["text"], width):
                 if len(shingles):
-                    yield shingles, np.full(len(shingles), _name(shingles) & SHORT, np.uint32)
+                    least = _least(len(shingles), percent)
+                    lowest = shingles[: len(shingles) - least + max(1, least // 4)]
+                    # low numbers, spread over all keys again
+                    yield mix(lowest), np.full(len(lowest), _name(shingles) & SHORT, np.uint32)
 
     return held
 
@@ -226,13 +239,16 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, heads: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ids in ``heads`` (``node, id, size``) of sets that may be linked: enough of their shingles are in other sets too."""
-    shared = count_shared(texts.select("text"), _held(width))
+    """The ids in ``heads`` (``node, id, size``) of sets that may be linked: enough of their lowest shingles are in other sets too."""
+    shared = count_shared(texts.select("text"), _held(width, percent))
     heads = heads.withColumn("owner", F.expr(f"node & {SHORT}L"))
     # sets with the same short name were counted as one
     alike = heads.groupBy("owner").agg(F.count("*").alias("sets"))
     counted = heads.join(alike, "owner").join(shared, "owner", "left")
-    return counted.filter(f"sets > 1 or 100 * shared >= {percent} * size").select("id")
+    # a linked set has at least as many shingles as the two have in common
+    smallest = f"(({percent} * size + 99) div 100)"
+    enough = f"greatest(1, (({percent} * {smallest} + 99) div 100) div 4)"
+    return counted.filter(f"sets > 1 or shared >= {enough}").select("id")
 
 
 def near_duplicates(
@@ -262,13 +278,10 @@ def near_duplicates(
     sets = texts.mapInArrow(_sets(wanted, width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
     common = spark.sparkContext.broadcast(sum_arrays(sets.select("shingles"), _count, 1 << COUNTER_BITS).astype(np.float32))
     entered = sets.mapInArrow(_regions(common, percent), "region long, node long")
-    # copies enter many regions together: regions whose outermost members agree are read as one
-    other = F.xxhash64("node")
-    outer = entered.groupBy("region").agg(
-        F.min("node").alias("a"), F.max("node").alias("b"), F.min(other).alias("c"), F.max(other).alias("d")
-    )
+    # near copies enter many regions together: regions with the same first member, in an order by hash, become one
+    outer = entered.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.min(F.xxhash64("node")).alias("merged"))
     # written first, so that adaptive execution can split the entries of a large group of copies in the join
-    outer = outer.filter("a < b").select("region", F.xxhash64("a", "b", "c", "d").alias("merged")).checkpoint()
+    outer = outer.filter("a < b").select("region", "merged").checkpoint()
     members = entered.join(outer, "region").select(F.col("merged").alias("region"), "node").distinct().checkpoint()
 
     # copies enter many regions together; most of them meet when each set enters only its largest region

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.text import mix
+
 PIECE = 1 << 12
 Batches = Iterator[pa.RecordBatch]
 
@@ -101,7 +103,7 @@ def key_filter(
     entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]],
     shared: bool = True,
     bits: int = 27,
-    held_rows: int = 1 << 21,
+    held_rows: int = 1 << 20,
 ) -> KeyFilter:
     """A filter of the keys that have two owners or more, or of all keys unless ``shared``.
 
@@ -152,6 +154,32 @@ def key_filter(
     return found
 
 
+def split_by_keys(frame: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``frame`` whose key may be in ``keys``, and those whose key is surely not.
+
+    ``keys`` has one column of type long without nulls, which ``frame`` has too. Only
+    the first rows need a join to be told apart, so the others are never shuffled.
+    """
+    (name,) = keys.columns
+
+    def entries(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            own = batch[name].to_numpy()
+            yield mix(own.view(np.uint64)), own
+
+    bits = min(30, max(16, keys.count().bit_length() + 4))
+    wanted = frame.sparkSession.sparkContext.broadcast(key_filter(keys, entries, shared=False, bits=bits))
+
+    def rows(inside: bool) -> DataFrame:
+        def held(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.filter(pa.array(wanted.value.has(mix(batch[name].to_numpy().view(np.uint64))) == inside))
+
+        return frame.mapInArrow(held, frame.schema)
+
+    return rows(True), rows(False)
+
+
 def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The stretches of ``values`` between ``cuts``, packed."""
     offsets = (cuts * values.itemsize).astype(np.int32)
@@ -159,7 +187,7 @@ def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 def count_shared(
-    frame: DataFrame, entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]], held_rows: int = 1 << 21
+    frame: DataFrame, entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]], held_rows: int = 1 << 20
 ) -> DataFrame:
     """``owner, shared``: how many of its keys each owner has in common with others, if any; never too few.
 
@@ -171,6 +199,7 @@ def count_shared(
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = min(16, max(6, (4 * partitions - 1).bit_length()))
+    part_bits = bucket_bits - 1
     half = np.uint64(32)
 
     def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -219,9 +248,23 @@ def count_shared(
         shared[1:] |= same
         shared[:-1] |= same
         owners, times = np.unique(codes[shared].astype(np.uint32), return_counts=True)
-        owners, times = np.append(owners, join("owners", np.uint32)), np.append(times, join("times", np.uint32))
-        return pa.table({"owner": pa.array(owners.astype(np.int64)), "shared": pa.array(times.astype(np.int64))})
+        owners, times = summed(np.append(owners, join("owners", np.uint32)), np.append(times, join("times", np.uint32)))
+        part = owners >> np.uint32(32 - part_bits)
+        cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part)) if len(part) else np.zeros(1, np.int64)
+        columns = [pa.array(part[cuts[:-1]].astype(np.int32)), _binary(owners, cuts), _binary(times.astype(np.uint32), cuts)]
+        return pa.table(columns, ["part", "owners", "times"])
+
+    def summed(owners: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each owner once, in order, with the sum of its times."""
+        found, place = np.unique(owners, return_inverse=True)
+        return found, np.bincount(place, times, len(found)).astype(np.int64)
+
+    def total(table: pa.Table) -> pa.Table:
+        join = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
+        owners, times = summed(join("owners"), join("times"))
+        return pa.table({"owner": pa.array(owners.astype(np.int64)), "shared": pa.array(times)})
 
     rows = frame.mapInArrow(partition, "bucket int, codes binary, marks binary, owners binary, times binary")
-    found = rows.groupBy("bucket").applyInArrow(bucket, "owner long, shared long")
-    return found.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    # counts travel packed, one row for each range of owners
+    found = rows.groupBy("bucket").applyInArrow(bucket, "part int, owners binary, times binary")
+    return found.groupBy("part").applyInArrow(total, "owner long, shared long")

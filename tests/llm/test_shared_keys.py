@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ratingflow.llm import near_duplicates as join
-from ratingflow.llm.totals import count_shared
+from ratingflow.llm.totals import count_shared, split_by_keys
 
 
 def test_shared_keys_are_counted_across_and_within_batches(spark):
@@ -42,3 +42,29 @@ def test_documents_that_share_only_a_passage_are_not_compared(spark):
     named = texts.mapInArrow(join._names(5), "id long, size long, node long")
     heads = named.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     assert {row.id for row in join._candidates(texts, heads, 5, 75).collect()} == {7, 8}
+
+
+def test_the_lowest_shingles_tell_which_sets_may_be_linked(spark):
+    # made-up texts: pairs that share just enough to be linked, and one text alone
+    rows = []
+    for pair, size in enumerate([1, 2, 4, 7, 8, 20, 61, 200]):
+        words = [f"w{pair}x{k}" for k in range(size)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[: -(-3 * size // 4)]))]
+    rows.append((100, " ".join(f"alone{k}" for k in range(90))))
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    sent = sum(len(keys) for keys, _ in join._held(1, 75)(texts.select("text").toArrow().to_batches()))
+    assert sent < 0.5 * sum(len(text.split(" ")) for _, text in rows)
+    heads = texts.mapInArrow(join._names(1), "id long, size long, node long").groupBy("node")
+    heads = heads.agg(F.min("id").alias("id"), F.first("size").alias("size"))
+    linked = {row.id for row in join._candidates(texts, heads, 1, 75).collect()}
+    # the first two pairs are equal sets, which need no comparison
+    assert linked == set(range(4, 16))
+
+
+def test_rows_without_a_known_key_are_not_shuffled(spark):
+    frame = spark.range(0, 2000, 1, 3).selectExpr("id", "cast(id as string) as text")
+    maybe, never = split_by_keys(frame, spark.range(0, 2000, 100))
+    found, others = ({row.id for row in part.collect()} for part in (maybe, never))
+    assert found >= set(range(0, 2000, 100)) and len(found) < 200
+    assert not found & others and len(found) + len(others) == 2000
+    assert "Exchange" not in never._jdf.queryExecution().executedPlan().toString()
