@@ -23,7 +23,7 @@ from ratingflow.llm.text import runs, text_bytes
 
 SPACE = "▁"
 SPACE_BYTES = SPACE.encode()
-CACHED_WORDS = 400_000
+CACHED_WORDS = 50_000
 USER_DEFINED = 4
 
 

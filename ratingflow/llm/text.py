@@ -20,7 +20,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK = 1 << 18
 SEPARATORS = b" \t\n\v\f\r"
 # Documents are handled in runs of about this many bytes, which bounds memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[list(SEPARATORS)] = False

@@ -103,7 +103,7 @@ def key_filter(
     entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]],
     shared: bool = True,
     bits: int = 27,
-    held_rows: int = 1 << 20,
+    held_rows: int = 1 << 19,
 ) -> KeyFilter:
     """A filter of the keys that have two owners or more, or of all keys unless ``shared``.
 
@@ -187,7 +187,7 @@ def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 def count_shared(
-    frame: DataFrame, entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]], held_rows: int = 1 << 20
+    frame: DataFrame, entries: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]], held_rows: int = 1 << 19
 ) -> DataFrame:
     """``owner, shared``: how many of its keys each owner has in common with others, if any; never too few.
 
