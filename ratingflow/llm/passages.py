@@ -4,7 +4,12 @@ Anchors find the candidates: windows of 20 words are hashed only at positions
 that lie in a difference cover modulo 31. Any two positions differ by a
 difference of two cover members, so two equal stretches of 50 words hold an
 anchor at the same offset in both, wherever they start. Only around anchors
-that two documents share are the 50-word windows themselves hashed and matched.
+that two documents share are the 50-word windows themselves matched.
+
+Windows that follow each other are matched as one stretch. Stretches end where the
+lowest hash of 20 words within the window changes, so equal passages are cut at
+the same places. Where all stretches with one lowest hash are equal, their windows
+occur in the same documents. Only the windows of the others are matched one by one.
 """
 
 from __future__ import annotations
@@ -55,38 +60,83 @@ def _anchor_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
             yield hashes, ids[a + row[at]]
 
 
+def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every ``width`` consecutive hashes, by doubling."""
+    size = 1
+    while 2 * size <= width:
+        hashes = np.minimum(hashes[:-size], hashes[size:])
+        size *= 2
+    return np.minimum(hashes[: len(hashes) - width + size], hashes[width - size :])
+
+
+def _stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Consecutive windows with the same lowest anchor-long hash: that hash, the first window, their number, the row."""
+    row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    fits = np.flatnonzero(words.first[row + 1] - np.arange(len(row)) >= WINDOW)
+    if not len(fits):
+        return np.zeros(0, np.uint64), fits, fits, fits
+    marks = _lowest(windows(words.hashes, ANCHOR), PERIOD)[fits]
+    first = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (np.diff(fits) > 1)))
+    return marks[first], fits[first], np.diff(np.append(first, len(fits))), row[fits[first]]
+
+
 def _candidates(wanted):
-    """The windows around shared anchors: runs of consecutive windows with their hashes."""
+    """The stretches around shared anchors, each with a hash of all its windows."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared: KeyFilter = wanted.value
         for batch in batches:
             for a, _, _, words in _documents(batch):
-                hashes, at, row = _anchors(words)
+                hashes, at, _ = _anchors(words)
                 at = at[shared.has(hashes)]
-                change = np.zeros(len(row) + 1, np.int32)
-                np.add.at(change, np.maximum(at - (WINDOW - ANCHOR), words.first[row[at]]), 1)
-                np.add.at(change, at + 1, -1)
-                room = words.first[row + 1] - np.arange(len(row)) >= WINDOW
-                start = np.flatnonzero((np.cumsum(change[:-1]) > 0) & room)
-                if not len(start):
+                marks, start, size, row = _stretches(words)
+                near = np.searchsorted(at, start) < np.searchsorted(at, start + size - 1 + PERIOD)
+                if not near.any():
                     continue
-                new = np.append(True, (np.diff(start) > 1) | (np.diff(row[start]) > 0))
-                ends = np.append(np.flatnonzero(new), len(start)).astype(np.int32)
-                source = pa.array(a + row[start[new]])
-                hashes = pa.array(windows(words.hashes, WINDOW)[start].view(np.int64))
+                marks, start, size, row = marks[near], start[near], size[near], row[near]
+                sums = np.append(np.uint64(0), np.cumsum(windows(words.hashes, WINDOW)))
+                source = pa.array(a + row)
                 yield pa.record_batch(
                     {
+                        "mark": pa.array(marks.view(np.int64)),
+                        "content": pa.array((sums[start + size] - sums[start]).view(np.int64)),
                         "id": batch["id"].take(source),
                         "version": batch["version"].take(source),
-                        "start": pa.array((start - words.first[row[start]])[new].astype(np.int32)),
-                        "hashes": pa.ListArray.from_arrays(pa.array(ends), hashes),
+                        "start": pa.array((start - words.first[row]).astype(np.int32)),
+                        "size": pa.array(size.astype(np.int32)),
                     }
                 )
 
     return candidates
 
 
+def _single(wanted):
+    """The stretches whose mark a filter lets through, with the hash of each window."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, _, _, words in _documents(batch):
+                marks, start, size, row = _stretches(words)
+                held = wanted.value.has(mix(marks))
+                if not held.any():
+                    continue
+                start, size, row = start[held], size[held], row[held]
+                ends = np.append(0, np.cumsum(size))
+                at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)
+                hashes = pa.array(windows(words.hashes, WINDOW)[at].view(np.int64))
+                source = pa.array(a + row)
+                yield pa.record_batch(
+                    {
+                        "id": batch["id"].take(source),
+                        "version": batch["version"].take(source),
+                        "start": pa.array((start - words.first[row]).astype(np.int32)),
+                        "hashes": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), hashes),
+                    }
+                )
+
+    return single
+
+
 def _held(wanted, inside: bool):
     """The rows whose id a filter of ids lets through, or the others."""
 
@@ -103,34 +153,38 @@ def _id_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         yield mix(ids.view(np.uint64)), ids
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(passed: Sequence[str]):
     """Take the words of the given windows out of each text; the others are joined by one space."""
-    for batch in batches:
-        places = batch["places"]
-        for a, b, data, words in _documents(batch):
-            counts, removed, kept = np.diff(words.first), np.zeros(b - a, np.int64), []
-            for i in range(b - a):
-                first, last = words.first[i], words.first[i + 1]
-                keep = np.ones(last - first, bool)
-                if places[a + i].is_valid:
-                    change = np.zeros(last - first + 1, np.int32)
-                    starts = places[a + i].values.to_numpy()
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + WINDOW, -1)
-                    keep = np.cumsum(change[:-1]) == 0
-                removed[i] = len(keep) - keep.sum()
-                start, end = words.start[first:last], words.end[first:last]
-                text = data[start[0] : end[-1]].tobytes() if len(start) else b""
-                start, end = (bounds[keep] - (start[0] if len(start) else 0) for bounds in (start, end))
-                kept.append(b" ".join([text[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)]))
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].slice(a, b - a) for name in batch.schema.names if name not in ("places", "text")},
-                    "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
-                    "n_words": pa.array(counts),
-                    "n_removed": pa.array(removed),
-                }
-            )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["places"] if "places" in batch.schema.names else pa.nulls(len(batch))
+            for a, b, data, words in _documents(batch):
+                counts, removed, kept = np.diff(words.first), np.zeros(b - a, np.int64), []
+                for i in range(b - a):
+                    first, last = words.first[i], words.first[i + 1]
+                    keep = np.ones(last - first, bool)
+                    if places[a + i].is_valid:
+                        change = np.zeros(last - first + 1, np.int32)
+                        start, size = (column.to_numpy() for column in places[a + i].values.flatten())
+                        np.add.at(change, start, 1)
+                        np.add.at(change, start + size - 1 + WINDOW, -1)
+                        keep = np.cumsum(change[:-1]) == 0
+                    removed[i] = len(keep) - keep.sum()
+                    start, end = words.start[first:last], words.end[first:last]
+                    text = data[start[0] : end[-1]].tobytes() if len(start) else b""
+                    start, end = (bounds[keep] - (start[0] if len(start) else 0) for bounds in (start, end))
+                    kept.append(b" ".join([text[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)]))
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name].slice(a, b - a) for name in passed},
+                        "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
+                        "n_words": pa.array(counts),
+                        "n_removed": pa.array(removed),
+                    }
+                )
+
+    return cut
 
 
 def remove_repeated_passages(
@@ -149,36 +203,54 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     shared_dir(spark)
     number = F.col(id_column).cast("long")
+    # a kept text is the one that is searched, and is not carried twice
+    others = [name for name in keep if name != text_column]
     texts = docs.select(
+        *([F.struct(*others).alias("row")] if others else []),
         number.alias("own_id"),
         F.coalesce(number, F.lit(LAST)).alias("id"),
         F.xxhash64(F.col(text_column)).alias("version"),
         F.col(text_column).alias("text"),
-        F.struct(*keep).alias("row") if keep else F.lit(None).cast("struct<none: int>").alias("row"),
     )
+    plain = texts.select("id", "version", "text")
     shared = spark.sparkContext.broadcast(key_filter(texts.select("id", "text"), _anchor_entries))
-    found = (
-        texts.select("id", "version", "text")
-        .mapInArrow(_candidates(shared), "id long, version long, start int, hashes array<long>")
+    kind = "mark long, content long, id long, version long, start int, size int"
+    found = plain.mapInArrow(_candidates(shared), kind).checkpoint()
+    # written first, so that adaptive execution can split the rows of a very common passage in the join
+    marks = found.groupBy("mark").agg(
+        F.min("id").alias("least"), F.max("id").alias("most"), (F.min("content") == F.max("content")).alias("alike")
+    )
+    marks = marks.filter("least < most").select("mark", "least", "alike").checkpoint()
+    whole = found.join(marks.filter("alike"), "mark").filter("least < id").select("id", "version", "start", "size")
+    # where stretches differ, each of their windows is matched
+    unlike = marks.filter("not alike").select(F.col("mark").alias("id"))
+    bits = min(30, max(16, unlike.count().bit_length() + 4))
+    differing = spark.sparkContext.broadcast(key_filter(unlike, _id_entries, shared=False, bits=bits))
+    single = (
+        plain.mapInArrow(_single(differing), "id long, version long, start int, hashes array<long>")
         .checkpoint()
         .select("id", "version", "start", F.posexplode("hashes").alias("step", "hash"))
-        .select("hash", "id", "version", (F.col("start") + F.col("step")).alias("place"))
+        .select("hash", "id", "version", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("size"))
     )
-    # written first, so that adaptive execution can split the rows of a very common window in the join
-    least = found.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    least = single.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most"))
     least = least.filter("least < most").select("hash", "least").checkpoint()
     removed = (
-        found.join(least, "hash")
+        single.join(least, "hash")
         .filter("least < id")
+        .select(*whole.columns)
+        .union(whole)
         .groupBy("id", "version")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.collect_set(F.struct("start", "size")).alias("places"))
         .checkpoint()
     )
-    # texts that lose nothing need not be shuffled
     touched = spark.sparkContext.broadcast(key_filter(removed.select("id"), _id_entries, shared=False, bits=25))
     some = texts.mapInArrow(_held(touched, True), texts.schema).join(removed, ["id", "version"], "left")
-    rest = texts.mapInArrow(_held(touched, False), texts.schema).withColumn("places", F.lit(None).cast("array<int>"))
-    kept = some.unionByName(rest).select(*(["row"] if keep else []), "own_id", "text", "places")
+    passed = [*(["row"] if others else []), "own_id", *(["text"] if text_column in keep else [])]
     added = [("kept_text", StringType()), ("n_words", LongType()), ("n_removed", LongType())]
-    fields = [*kept.drop("text", "places").schema.fields, *(StructField(*field) for field in added)]
-    return kept.mapInArrow(_cut, StructType(fields)).withColumnRenamed("own_id", id_column)
+    fields = StructType([*(texts.schema[name] for name in passed), *(StructField(*field) for field in added)])
+    # texts that lose nothing need not be shuffled
+    cut, rest = _cut(passed), _held(touched, False)
+    kept = some.mapInArrow(cut, fields).union(texts.mapInArrow(lambda batches: cut(rest(batches)), fields))
+    row = [(F.col("text") if name == text_column else F.col(f"row.`{name}`")).alias(name) for name in keep]
+    front = [F.struct(*row).alias("row")] if keep else []
+    return kept.select(*front, F.col("own_id").alias(id_column), *(name for name, _ in added))
