@@ -9,7 +9,9 @@ that two documents share are the 50-word windows themselves matched.
 Windows that follow each other are matched as one stretch. Stretches end where the
 lowest hash of 20 words within the window changes, so equal passages are cut at
 the same places. Where all stretches with one lowest hash are equal, their windows
-occur in the same documents. Only the windows of the others are matched one by one.
+occur in the same documents. Of the others, the windows that only one document has
+are cut off. What stays of a passage is then the same in most documents that hold it,
+and the windows of each distinct part are matched once, however many documents have it.
 """
 
 from __future__ import annotations
@@ -137,6 +139,61 @@ def _single(wanted):
     return single
 
 
+def _window_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        yield batch["hashes"].flatten().to_numpy().view(np.uint64), np.repeat(batch["id"].to_numpy(), sizes)
+
+
+def _parts(wanted):
+    """The parts of stretches whose windows a filter lets through."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = batch["hashes"].flatten(), batch["hashes"].value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(batch)), sizes)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            at = np.flatnonzero(wanted.value.has(hashes.to_numpy().view(np.uint64)))
+            if not len(at):
+                continue
+            first = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (np.diff(row[at]) > 0)))
+            source = pa.array(row[at[first]])
+            start = batch["start"].take(source).to_numpy() + step[at[first]]
+            yield pa.record_batch(
+                {
+                    "id": batch["id"].take(source),
+                    "version": batch["version"].take(source),
+                    "start": pa.array(start.astype(np.int32)),
+                    "hashes": pa.ListArray.from_arrays(pa.array(np.append(first, len(at)).astype(np.int32)), hashes.take(pa.array(at))),
+                }
+            )
+
+    return parts
+
+
+def _shared_parts(stretches: DataFrame) -> DataFrame:
+    """The stretches without the windows that only one id has; ``content`` is equal where all windows are."""
+    common = stretches.sparkSession.sparkContext.broadcast(key_filter(stretches, _window_entries))
+    return stretches.mapInArrow(_parts(common), stretches.schema).withColumn("content", F.xxhash64("hashes"))
+
+
+def _distinct_windows(parts: DataFrame) -> DataFrame:
+    """The windows of each distinct part, with the lowest and highest id that has the part."""
+    distinct = parts.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.first("hashes").alias("hashes"))
+    return distinct.select("content", "low", "high", F.posexplode("hashes").alias("step", "hash"))
+
+
+def _repeats(parts: DataFrame) -> DataFrame:
+    """The places of the windows that a smaller id has too, for each part."""
+    each = _distinct_windows(parts).checkpoint()
+    least = each.groupBy("hash").agg(F.min("low").alias("least"), F.max("high").alias("most"))
+    least = least.filter("least < most").select("hash", "least").checkpoint()
+    # mostly one row for each distinct part: the same document was the first to have all its windows
+    steps = each.join(least, "hash").filter("least < high").groupBy("content", "least").agg(F.collect_list("step").alias("steps"))
+    places = F.transform("steps", lambda step: F.struct((F.col("start") + step).alias("start"), F.lit(1).alias("size")))
+    return parts.join(steps.checkpoint(), "content").filter("least < id").select("id", "version", places.alias("places"))
+
+
 def _held(wanted, inside: bool):
     """The rows whose id a filter of ids lets through, or the others."""
 
@@ -221,26 +278,18 @@ def remove_repeated_passages(
         F.min("id").alias("least"), F.max("id").alias("most"), (F.min("content") == F.max("content")).alias("alike")
     )
     marks = marks.filter("least < most").select("mark", "least", "alike").checkpoint()
-    whole = found.join(marks.filter("alike"), "mark").filter("least < id").select("id", "version", "start", "size")
-    # where stretches differ, each of their windows is matched
+    whole = found.join(marks.filter("alike"), "mark").filter("least < id")
+    whole = whole.select("id", "version", F.array(F.struct("start", "size")).alias("places"))
+    # where stretches differ, their windows are matched
     unlike = marks.filter("not alike").select(F.col("mark").alias("id"))
     bits = min(30, max(16, unlike.count().bit_length() + 4))
     differing = spark.sparkContext.broadcast(key_filter(unlike, _id_entries, shared=False, bits=bits))
-    single = (
-        plain.mapInArrow(_single(differing), "id long, version long, start int, hashes array<long>")
-        .checkpoint()
-        .select("id", "version", "start", F.posexplode("hashes").alias("step", "hash"))
-        .select("hash", "id", "version", (F.col("start") + F.col("step")).alias("start"), F.lit(1).alias("size"))
-    )
-    least = single.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    least = least.filter("least < most").select("hash", "least").checkpoint()
+    single = plain.mapInArrow(_single(differing), "id long, version long, start int, hashes array<long>").checkpoint()
     removed = (
-        single.join(least, "hash")
-        .filter("least < id")
-        .select(*whole.columns)
+        _repeats(_shared_parts(single).checkpoint())
         .union(whole)
         .groupBy("id", "version")
-        .agg(F.collect_set(F.struct("start", "size")).alias("places"))
+        .agg(F.flatten(F.collect_set("places")).alias("places"))
         .checkpoint()
     )
     touched = spark.sparkContext.broadcast(key_filter(removed.select("id"), _id_entries, shared=False, bits=25))

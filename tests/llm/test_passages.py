@@ -30,3 +30,27 @@ def test_repeating_texts_lose_only_what_an_earlier_one_holds(spark):
     docs = spark.createDataFrame([(i, " ".join(own)) for i, own in words.items()], "doc_id long, text string")
     found = {row.doc_id: (row.n_removed, row["row"].text) for row in passages.remove_repeated_passages(docs, keep=["text"]).collect()}
     assert found == {i: (n, " ".join(words[i])) for i, n in {1: 0, 2: 120, 3: 140, 4: 0, 5: 0, 6: 50}.items()}
+
+
+def test_a_common_passage_is_matched_once_for_all_texts_that_hold_it(spark):
+    # made-up texts: one passage between words that no other text has
+    passage = [f"p{k}" for k in range(120)]
+    every = SimpleNamespace(value=SimpleNamespace(has=lambda keys: np.ones(len(keys), bool)))
+    sizes = []
+    for count in (6, 60):
+        rows = [(i, i, " ".join([f"a{i}x{k}" for k in range(60)] + passage + [f"b{i}x{k}" for k in range(60)])) for i in range(count)]
+        texts = spark.createDataFrame(rows, "id long, version long, text string").repartition(3)
+        stretches = texts.mapInArrow(passages._single(every), "id long, version long, start int, hashes array<long>")
+        sizes.append(passages._distinct_windows(passages._shared_parts(stretches)).count())
+    assert sizes == [len(passage) - 49] * 2
+
+
+def test_parts_of_a_passage_are_cut_where_an_earlier_text_holds_them(spark):
+    # made-up texts: later ones hold other parts of one passage, and one of them is there twice
+    passage = [f"p{k}" for k in range(150)]
+    spans = {1: (40, 110), 2: (0, 150), 3: (0, 90), 4: (60, 150), 5: (61, 110), 6: (0, 150), None: (30, 150)}
+    texts = {i: [f"a{i}x{k}" for k in range(30)] + passage[a:b] + [f"b{i}x{k}" for k in range(30)] for i, (a, b) in spans.items()}
+    rows = [(i, " ".join(own)) for i, own in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string").repartition(3)
+    found = sorted((row.doc_id or 9, row.n_removed) for row in passages.remove_repeated_passages(docs).collect())
+    assert found == [(1, 0), (2, 70), (3, 90), (4, 90), (4, 90), (5, 0), (6, 150), (9, 120)]
